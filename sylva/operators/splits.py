@@ -95,9 +95,16 @@ def class_histogram(
     return long_rows.groupBy(*keys, "fpos", "value").agg(*class_sums(label, k, weight))
 
 
+MAX_BUCKETS = 64
+
+
 def default_buckets(spark) -> int:
-    """Running-sum buckets per feature: one per shuffle partition, so the work spreads as wide as the cluster."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
+    """Running-sum buckets per feature: one per shuffle partition, at most ``MAX_BUCKETS``.
+
+    At the root of a large table every feature is then summed by up to
+    64 tasks instead of one.
+    """
+    return max(1, min(MAX_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions", "8"))))
 
 
 def feature_cuts(df: DataFrame, features: Sequence[str], buckets: int) -> dict[int, list[float]]:
@@ -114,6 +121,18 @@ def feature_cuts(df: DataFrame, features: Sequence[str], buckets: int) -> dict[i
     return {i: sorted(set(row[f"q{i}"] or [])) for i in range(len(features))}
 
 
+def count_and_cuts(df: DataFrame, features: Sequence[str], buckets: int) -> tuple[int, dict[int, list[float]]]:
+    """Row count and feature cut points from one aggregation."""
+    probs = [i / buckets for i in range(1, buckets)] if buckets > 1 else []
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    if probs:
+        clean = [F.when(~F.isnan(F.col(f).cast("double")), F.col(f).cast("double")) for f in features]
+        aggs += [F.percentile_approx(c, probs, 10 * buckets).alias(f"q{i}") for i, c in enumerate(clean)]
+    row = df.agg(*aggs).first()
+    cuts = {i: sorted(set(row[f"q{i}"] or [])) for i in range(len(features))} if probs else {}
+    return int(row["rows"]), cuts
+
+
 def search_metadata(
     df: DataFrame, label: str, features: Sequence[str], buckets: int, limit: int = 4096
 ) -> tuple[list[str], dict[int, list[float]]]:
@@ -131,15 +150,32 @@ def search_metadata(
     return classes, cuts
 
 
+def _search(points: list[float], lo: int, hi: int, value: str) -> str:
+    """SQL for the number of ``points[lo:hi]`` below ``value`` plus ``lo``, by binary search."""
+    if lo >= hi:
+        return str(lo)
+    mid = (lo + hi) // 2
+    return (
+        f"CASE WHEN {value} > {float(points[mid])!r}D THEN {_search(points, mid + 1, hi, value)} "
+        f"ELSE {_search(points, lo, mid, value)} END"
+    )
+
+
 def bucket_of(cuts: dict[int, list[float]], value: str = "value", pos: str = "fpos") -> Column:
-    """Number of a feature's cut points below the value: a monotone bucket id."""
-    expr = F.lit(0)
-    for fpos, points in sorted(cuts.items()):
-        if not points:
-            continue
-        below = sum((F.when(F.col(value) > F.lit(p), 1).otherwise(0) for p in points[1:]), F.when(F.col(value) > F.lit(points[0]), 1).otherwise(0))
-        expr = F.when(F.col(pos) == fpos, below).otherwise(expr)
-    return expr
+    """Number of a feature's cut points below the value: a monotone bucket id.
+
+    One SQL expression: a binary search over each feature's sorted cut
+    points, so a row costs about log2(buckets) comparisons and the plan
+    grows only linearly with features x buckets.
+    """
+    branches = [
+        f"WHEN {pos} = {int(fpos)} THEN {_search(points, 0, len(points), value)}"
+        for fpos, points in sorted(cuts.items())
+        if points
+    ]
+    if not branches:
+        return F.lit(0)
+    return F.expr(f"CASE {' '.join(branches)} ELSE 0 END")
 
 
 def _row_count(k: int) -> Column:
@@ -152,7 +188,7 @@ def running_counts(
     k: int,
     cuts: dict[int, list[float]] | None = None,
 ) -> DataFrame:
-    """``(keys, fpos, value, vrows, l0.., t0..)`` for every non-NULL value of a histogram built with missing values.
+    """``(keys, fpos, value, vrows, c0.., l0.., t0..)`` for every non-NULL value of a histogram built with missing values.
 
     ``l_i`` counts class-i rows with feature <= value and ``t_i`` all
     class-i rows of the node, missing values included. Without cuts the
@@ -171,6 +207,7 @@ def running_counts(
             *part,
             "value",
             _row_count(k),
+            *[F.col(f"c{i}") for i in range(k)],
             *[F.sum(f"c{i}").over(w).alias(f"l{i}") for i in range(k)],
             *[F.sum(f"c{i}").over(w_all).alias(f"t{i}") for i in range(k)],
         )
@@ -181,7 +218,12 @@ def running_counts(
         Window.unboundedPreceding, Window.currentRow
     )
     inner = bucketed.select(
-        *part, "bucket", "value", _row_count(k), *[F.sum(f"c{i}").over(w_in).alias(f"l{i}") for i in range(k)]
+        *part,
+        "bucket",
+        "value",
+        _row_count(k),
+        *[F.col(f"c{i}") for i in range(k)],
+        *[F.sum(f"c{i}").over(w_in).alias(f"l{i}") for i in range(k)],
     )
     # The last running value of a bucket is its total; the rows are already clustered by bucket.
     bucket_tot = inner.groupBy(*part, "bucket").agg(*[F.max(f"l{i}").alias(f"b{i}") for i in range(k)])
@@ -198,6 +240,7 @@ def running_counts(
         *part,
         "value",
         "vrows",
+        *[F.col(f"c{i}") for i in range(k)],
         *[(F.col(f"l{i}") + F.col(f"o{i}")).alias(f"l{i}") for i in range(k)],
         *[F.col(f"t{i}") for i in range(k)],
     )
