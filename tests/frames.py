@@ -9,7 +9,7 @@ import pandas as pd
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
@@ -59,12 +59,12 @@ def _key(row):
     return tuple(out)
 
 
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, tol: float = 1e-9) -> None:
-    """Both frames hold the same rows (any order), floats within ``tol``."""
+def assert_same_rows(actual, expected, tol: float = 1e-9) -> None:
+    """A Spark DataFrame and a DuckDB relation hold the same rows (any order), floats within ``tol``."""
     cols = list(expected.columns)
     assert list(actual.columns) == cols, (list(actual.columns), cols)
-    a = sorted(rows_of(actual, cols), key=_key)
-    e = sorted(rows_of(expected, cols), key=_key)
+    a = sorted((tuple(_norm(v) for v in r) for r in actual.collect()), key=_key)
+    e = sorted((tuple(_norm(v) for v in r) for r in expected.fetchall()), key=_key)
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
     for x, y in zip(a, e):
         assert all(_close(p, q, tol) for p, q in zip(x, y)), f"{x} != {y}"
