@@ -38,11 +38,10 @@ def value_ranks(df: DataFrame, columns: Sequence[str], buckets: int | None = Non
 
     NaN is a value here and ranks above every number.
     """
-    spark = df.sparkSession
     arr = F.array(*[F.struct(F.lit(i).alias("fpos"), F.col(c).cast("double").alias("value")) for i, c in enumerate(columns)])
     long_rows = df.select(F.inline(arr)).filter(F.col("value").isNotNull())
     hist = long_rows.groupBy("fpos", "value").agg(F.count(F.lit(1)).alias("c0"))
-    cuts = S.feature_cuts(df, columns, buckets if buckets is not None else S.default_buckets(spark))
+    cuts = S.feature_cuts(df, columns, buckets)
     return S.running_counts(hist, [], 1, cuts)
 
 

@@ -96,56 +96,70 @@ def class_histogram(
 
 
 MAX_BUCKETS = 64
+# Rows one task sums comfortably in a single window; above this the running
+# sums of a (node, feature) are split into buckets.
+ROWS_PER_WINDOW = 4_000_000
 
 
-def default_buckets(spark) -> int:
+def default_buckets(spark, rows: int | None = None) -> int:
     """Running-sum buckets per feature: one per shuffle partition, at most ``MAX_BUCKETS``.
 
-    At the root of a large table every feature is then summed by up to
-    64 tasks instead of one.
+    At the root of a large table every feature is then summed by up to 64
+    tasks instead of one. When the row count is known and small enough for
+    one task per feature, no buckets are used, which saves three stages.
     """
+    if rows is not None and rows <= ROWS_PER_WINDOW:
+        return 1
     return max(1, min(MAX_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions", "8"))))
 
 
-def feature_cuts(df: DataFrame, features: Sequence[str], buckets: int) -> dict[int, list[float]]:
+def feature_cuts(df: DataFrame, features: Sequence[str], buckets: int | None = None) -> dict[int, list[float]]:
     """Approximate quantile cut points of each feature, from one aggregation over the rows.
 
     They only balance the running-sum tasks, so their accuracy never
     changes a result. The collected list is bounded by features x buckets.
+    Empty when one window per feature is enough for the measured size.
     """
-    if buckets <= 1:
-        return {}
-    probs = [i / buckets for i in range(1, buckets)]
-    clean = [F.when(~F.isnan(F.col(f).cast("double")), F.col(f).cast("double")) for f in features]
-    row = df.agg(*[F.percentile_approx(c, probs, 10 * buckets).alias(f"q{i}") for i, c in enumerate(clean)]).first()
-    return {i: sorted(set(row[f"q{i}"] or [])) for i in range(len(features))}
+    return count_and_cuts(df, features, buckets)[1]
 
 
-def count_and_cuts(df: DataFrame, features: Sequence[str], buckets: int) -> tuple[int, dict[int, list[float]]]:
-    """Row count and feature cut points from one aggregation."""
-    probs = [i / buckets for i in range(1, buckets)] if buckets > 1 else []
+def count_and_cuts(df: DataFrame, features: Sequence[str], buckets: int | None = None) -> tuple[int, dict[int, list[float]]]:
+    """Row count and feature cut points from one aggregation (no cuts when the table is small)."""
+    use = buckets if buckets is not None else default_buckets(df.sparkSession)
+    probs = [i / use for i in range(1, use)] if use > 1 else []
     aggs = [F.count(F.lit(1)).alias("rows")]
     if probs:
         clean = [F.when(~F.isnan(F.col(f).cast("double")), F.col(f).cast("double")) for f in features]
-        aggs += [F.percentile_approx(c, probs, 10 * buckets).alias(f"q{i}") for i, c in enumerate(clean)]
+        aggs += [F.percentile_approx(c, probs, 10 * use).alias(f"q{i}") for i, c in enumerate(clean)]
     row = df.agg(*aggs).first()
+    rows = int(row["rows"])
+    if buckets is None and default_buckets(df.sparkSession, rows) <= 1:
+        return rows, {}
     cuts = {i: sorted(set(row[f"q{i}"] or [])) for i in range(len(features))} if probs else {}
-    return int(row["rows"]), cuts
+    return rows, cuts
 
 
 def search_metadata(
-    df: DataFrame, label: str, features: Sequence[str], buckets: int, limit: int = 4096
+    df: DataFrame, label: str, features: Sequence[str], buckets: int | None = None, limit: int = 4096
 ) -> tuple[list[str], dict[int, list[float]]]:
-    """Sorted label vocabulary and feature cut points, fitted in one pass over the rows."""
-    probs = [i / buckets for i in range(1, buckets)] if buckets > 1 else []
-    aggs = [F.array_sort(F.collect_set(F.col(label))).alias("classes")]
+    """Sorted label vocabulary and feature cut points, fitted in one pass over the rows.
+
+    With ``buckets`` None the bucket count follows the measured row count
+    (see ``default_buckets``); the approximate quantiles are then computed
+    in the same pass and dropped when the table is small.
+    """
+    probs_buckets = buckets if buckets is not None else default_buckets(df.sparkSession)
+    probs = [i / probs_buckets for i in range(1, probs_buckets)] if probs_buckets > 1 else []
+    aggs = [F.array_sort(F.collect_set(F.col(label))).alias("classes"), F.count(F.lit(1)).alias("rows")]
     if probs:
         clean = [F.when(~F.isnan(F.col(f).cast("double")), F.col(f).cast("double")) for f in features]
-        aggs += [F.percentile_approx(c, probs, 10 * buckets).alias(f"q{i}") for i, c in enumerate(clean)]
+        aggs += [F.percentile_approx(c, probs, 10 * probs_buckets).alias(f"q{i}") for i, c in enumerate(clean)]
     row = df.agg(*aggs).first()
     classes = list(row["classes"] or [])
     if len(classes) > limit:
         raise ValueError(f"more than {limit} distinct labels in {label}")
+    if buckets is None and default_buckets(df.sparkSession, int(row["rows"])) <= 1:
+        return classes, {}
     cuts = {i: sorted(set(row[f"q{i}"] or [])) for i in range(len(features))} if probs else {}
     return classes, cuts
 

@@ -25,7 +25,7 @@ def _bean_labelled(spark: SparkSession, data_dir: str, keys: tuple[str, ...] = (
     """Labelled bean rows with a 0-based label index, the class list and the feature cut points."""
     bean = read_table(spark, data_dir, "bean_samples").select(*keys, *BEAN_FEATURES, "class")
     rows = labelled(bean).drop("class")
-    classes, cuts = S.search_metadata(rows, "label", BEAN_FEATURES, S.default_buckets(spark))
+    classes, cuts = S.search_metadata(rows, "label", BEAN_FEATURES)
     return indexed(rows, classes).drop("label"), classes, cuts
 
 

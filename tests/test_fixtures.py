@@ -160,3 +160,15 @@ def test_gain_ratio_of_an_empty_side_is_zero(spark):
     row = I.fixed_split_gain(df, ["g"], F.col("x") <= 100.0).first()
     assert row["right_rows"] == 0 and row["split_info"] == 0.0 and row["gain_ratio"] == 0.0
     assert not math.isnan(row["info_gain"])
+
+
+def test_bucketed_running_sums_equal_one_window(spark):
+    rnd = __import__("random").Random(5)
+    rows = [(rnd.choice([1, 2]), float(rnd.randint(0, 300)), rnd.choice([None, 1.0, 2.0, float("nan")]), rnd.randint(0, 2)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "node int, a double, b double, label_idx int")
+    hist = S.class_histogram(df, ["node"], ["a", "b"], "label_idx", 3, keep_missing=True)
+    cuts = S.feature_cuts(df, ["a", "b"], buckets=6)
+    assert cuts[0], "the cut points should split the values"
+    plain = sorted(map(tuple, S.running_counts(hist, ["node"], 3, None).collect()))
+    bucketed = sorted(map(tuple, S.running_counts(hist, ["node"], 3, cuts).select(*S.running_counts(hist, ["node"], 3, None).columns).collect()))
+    assert plain == bucketed
