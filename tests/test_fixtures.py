@@ -172,3 +172,15 @@ def test_bucketed_running_sums_equal_one_window(spark):
     plain = sorted(map(tuple, S.running_counts(hist, ["node"], 3, None).collect()))
     bucketed = sorted(map(tuple, S.running_counts(hist, ["node"], 3, cuts).select(*S.running_counts(hist, ["node"], 3, None).columns).collect()))
     assert plain == bucketed
+
+
+def test_tree_chooses_a_category_subset(spark):
+    df = spark.createDataFrame(CATS, "category string, label int")
+    vocab = ["a", "b", "c", "d"]
+    rows = df.select(C.value_code("category", vocab).alias("category"), F.col("label").alias("label_idx"), F.lit(1.0).alias("x"))
+    nodes = {r["node_id"]: r for r in T.grow(rows, ["x"], ["0", "1"], categorical={"category": vocab}, max_depth=1, min_instances=2, min_info_gain=0.0).collect()}
+    root = nodes[1]
+    assert root["feature"] == "category" and root["categories"] == ["a", "c"] and root["threshold"] is None
+    assert root["gain"] == pytest.approx(0.28125)
+    assert (nodes[2]["n"], nodes[3]["n"]) == (8, 8)
+    assert list(nodes[2]["class_counts"]) == [7, 1]
