@@ -25,16 +25,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sylva.functions.impurity import entropy_of, gini_of, split_info_of
+from sylva.functions.impurity import entropy_of, gini_of, split_info_of, sum_sql
 
 def _c(prefix: str, k: int) -> list[str]:
     return [f"{prefix}{i}" for i in range(k)]
 
 
+def _q(name: str) -> str:
+    """A column name quoted for SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def class_sums(label: str, k: int, weight: str | None = None, prefix: str = "c") -> list[Column]:
     """One summed column per class: rows (or weights) whose label index is i."""
-    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    return [F.sum(F.when(F.col(label) == i, w).otherwise(F.lit(0).cast("long"))).alias(f"{prefix}{i}") for i in range(k)]
+    w = f"CAST({_q(weight)} AS BIGINT)" if weight else "CAST(1 AS BIGINT)"
+    return [
+        F.expr(f"sum(CASE WHEN {_q(label)} = {i} THEN {w} ELSE CAST(0 AS BIGINT) END)").alias(f"{prefix}{i}")
+        for i in range(k)
+    ]
 
 
 def unpivot_features(
@@ -52,13 +60,14 @@ def unpivot_features(
     array column of feature positions a row may use (a forest tree's
     feature subset); other features are skipped.
     """
-    def as_value(f: str) -> Column:
-        v = F.col(f).cast("double")
-        return F.when(~F.isnan(v), v)
+    def as_value(f: str) -> str:
+        v = f"CAST({_q(f)} AS DOUBLE)"
+        return f"CASE WHEN NOT isnan({v}) THEN {v} END"
 
-    arr = F.array(*[F.struct(F.lit(i).alias("fpos"), as_value(f).alias("value")) for i, f in enumerate(features)])
+    # One SQL expression for the whole unpivot: a single call to build however many features.
+    structs = ", ".join(f"named_struct('fpos', {i}, 'value', {as_value(f)})" for i, f in enumerate(features))
     cols = [*keys, *carry] + ([allowed] if allowed else [])
-    out = df.select(*cols, F.inline(arr))
+    out = df.select(*cols, F.expr(f"inline(array({structs}))"))
     cond = None if keep_missing else F.col("value").isNotNull()
     if allowed:
         inside = F.array_contains(F.col(allowed), F.col("fpos"))
@@ -71,7 +80,7 @@ def unpivot_features(
 def node_totals(df: DataFrame, keys: Sequence[str], label: str, k: int, weight: str | None = None) -> DataFrame:
     """``(keys, t0..t{k-1}, n)``: class totals per node, NULL and NaN feature values included."""
     tot = df.groupBy(*keys).agg(*class_sums(label, k, weight, prefix="t"))
-    return tot.withColumn("n", sum((F.col(c) for c in _c("t", k)), F.lit(0).cast("long")))
+    return tot.withColumn("n", F.expr(sum_sql(["CAST(0 AS BIGINT)", *_c("t", k)])))
 
 
 def class_histogram(
@@ -193,7 +202,7 @@ def bucket_of(cuts: dict[int, list[float]], value: str = "value", pos: str = "fp
 
 
 def _row_count(k: int) -> Column:
-    return sum((F.col(f"c{i}") for i in range(1, k)), F.col("c0")).alias("vrows")
+    return F.expr(sum_sql(_c("c", k))).alias("vrows")
 
 
 def running_counts(
@@ -201,6 +210,7 @@ def running_counts(
     keys: Sequence[str],
     k: int,
     cuts: dict[int, list[float]] | None = None,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """``(keys, fpos, value, vrows, c0.., l0.., t0..)`` for every non-NULL value of a histogram built with missing values.
 
@@ -210,12 +220,27 @@ def running_counts(
     (node, feature, bucket) is summed by its own task and then adds the
     exact totals of the buckets before it, so one huge node does not
     serialise on one task.
+
+    ``totals`` may give the node totals ``(keys, t0..)`` when the caller
+    already has them (one row per node); they are then joined in instead
+    of summed over the whole (node, feature) group, which would hold every
+    value of the group in the window's buffer.
     """
     part = [*keys, "fpos"]
     if not cuts:
         w = Window.partitionBy(*part).orderBy(F.col("value").asc_nulls_last()).rowsBetween(
             Window.unboundedPreceding, Window.currentRow
         )
+        if totals is not None:
+            # Missing values sort last, so dropping them first leaves every running sum unchanged.
+            out = hist.filter(F.col("value").isNotNull()).select(
+                *part,
+                "value",
+                _row_count(k),
+                *[F.col(f"c{i}") for i in range(k)],
+                *[F.sum(f"c{i}").over(w).alias(f"l{i}") for i in range(k)],
+            )
+            return out.join(totals.select(*keys, *_c("t", k)), list(keys))
         w_all = Window.partitionBy(*part)
         out = hist.select(
             *part,
@@ -276,20 +301,21 @@ def score_candidates(
     if criterion not in ("gini", "entropy"):
         raise ValueError("Unsupported criterion: choose 'gini' or 'entropy'")
     df = running
-    left = [F.col(f"l{i}") for i in range(k)]
-    tot = [F.col(f"t{i}") for i in range(k)]
-    right = [F.col(f"t{i}") - F.col(f"l{i}") for i in range(k)]
-    n_left = sum(left[1:], left[0])
-    n = sum(tot[1:], tot[0])
-    n_right = n - n_left
+    # The formulas are SQL text so that each is built with one call however many classes there are.
+    left = _c("l", k)
+    tot = _c("t", k)
+    right = [f"(t{i} - l{i})" for i in range(k)]
+    n_left = sum_sql(left)
+    n = sum_sql(tot)
+    n_right = f"({n} - {n_left})"
     measure = gini_of if criterion == "gini" else entropy_of
     out = df.select(
         *keys,
         "fpos",
         F.col("value").alias("threshold"),
-        n.alias("n"),
-        n_left.alias("left_rows"),
-        n_right.alias("right_rows"),
+        F.expr(n).alias("n"),
+        F.expr(n_left).alias("left_rows"),
+        F.expr(n_right).alias("right_rows"),
         measure(tot, n).alias("parent_impurity"),
         measure(left, n_left).alias("left_impurity"),
         measure(right, n_right).alias("right_impurity"),
@@ -300,7 +326,7 @@ def score_candidates(
     if criterion == "gini":
         return out.withColumn("gain", F.col("parent_impurity") - weighted)
     out = out.withColumn("info_gain", F.col("parent_impurity") - weighted).withColumn(
-        "split_info", split_info_of(F.col("left_rows"), F.col("right_rows"))
+        "split_info", split_info_of("left_rows", "right_rows")
     )
     ratio = (
         F.when(F.col("split_info") == 0, F.lit(0.0))
