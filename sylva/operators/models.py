@@ -161,8 +161,11 @@ def score(
     """Add ``leaves`` (per tree), ``prediction`` and ``votes`` to each row, by the model it names."""
     compiled = compile_models(nodes, features)
     nums, strs = feature_arrays(features, source)
-    joined = attach_models(rows, compiled, model_col, how)
-    leaves = tree_leaves(F.col("trees"), F.col("max_depth"), nums, strs)
+    # The feature views are computed once per row as columns; built inside the
+    # walk they would be re-evaluated at every step of every tree.
+    viewed = rows.select("*", nums.alias("_nums"), strs.alias("_strs"))
+    joined = attach_models(viewed, compiled, model_col, how)
+    leaves = tree_leaves(F.col("trees"), F.col("max_depth"), F.col("_nums"), F.col("_strs"))
     out = joined.withColumn("leaves", leaves)
     voted = vote(F.transform(F.col("leaves"), lambda x: x["prediction"]))
     return out.withColumn("_vote", voted).select(

@@ -55,8 +55,9 @@ def decision_paths(spark: SparkSession, data_dir: str, model: str = "bean_tree_a
     M.check_model(nodes, BEAN_MODEL_FEATURES)
     compiled = M.compile_models(nodes, BEAN_MODEL_FEATURES)
     nums, strs = M.feature_arrays(BEAN_MODEL_FEATURES)
-    joined = M.attach_models(rows.withColumn("model_name", F.lit(model)), compiled)
-    path = M.path_of(F.col("trees")[0]["nodes"], F.col("max_depth"), nums, strs)
+    viewed = rows.select("*", F.lit(model).alias("model_name"), nums.alias("_nums"), strs.alias("_strs"))
+    joined = M.attach_models(viewed, compiled)
+    path = M.path_of(F.col("trees")[0]["nodes"], F.col("max_depth"), F.col("_nums"), F.col("_strs"))
     return joined.select("sample_id", path.alias("path")).select("sample_id", "path", F.size("path").alias("path_length"))
 
 
