@@ -28,13 +28,19 @@ _HASH_BITS = 43
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Lines of at least five words: ``doc, pos, line_hash, shingles`` (distinct, as hashes)."""
+    """Lines of at least five words: ``doc, pos, line_hash, words`` (hashes of the words in order)."""
     lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(F.col(text_col), "\n")).alias("pos", "line"))
-    words = lines.select("doc", "pos", F.expr("array_remove(split(translate(lower(line), '\\t\\r', '  '), ' '), '')").alias("words"))
-    shingles = f"array_distinct(transform(sequence(1, greatest(1, size(words) - {WORDS_EACH - 1})), i -> xxhash64(slice(words, i, {WORDS_EACH}))))"
+    words = "transform(array_remove(split(replace(replace(lower(line), '\\t', ' '), '\\r', ' '), ' '), ''), w -> xxhash64(w))"
     # The generators keep the arrays from being computed again wherever they are used.
-    words = words.select("doc", "pos", F.explode(F.array("words")).alias("words")).where(F.size("words") >= WORDS_EACH)
-    return words.select("doc", "pos", F.xxhash64("words").alias("line_hash"), F.explode(F.array(F.expr(shingles))).alias("shingles"))
+    words = lines.select("doc", "pos", F.explode(F.array(F.expr(words))).alias("words"))
+    return words.where(F.size("words") >= WORDS_EACH).select("doc", "pos", F.xxhash64("words").alias("line_hash"), "words")
+
+
+def _with_shingles(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``shingles``, the distinct hashes of five neighbouring words, instead of ``words``."""
+    neighbours = ", ".join(f"get(words, i + {k})" for k in range(WORDS_EACH))
+    shingles = f"array_distinct(transform(sequence(0, greatest(0, size(words) - {WORDS_EACH})), i -> xxhash64({neighbours})))"
+    return lines.select("doc", "pos", "line_hash", F.explode(F.array(F.expr(shingles))).alias("shingles"))
 
 
 def _rarity(lines: DataFrame) -> np.ndarray:
@@ -55,7 +61,7 @@ def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Hashes of the later lines of those ``pairs`` (``later, earlier``) whose shingle sets are similar enough."""
     pairs = stored(pairs, "line-pairs")
     members = pairs.select(F.explode(F.array("later", "earlier")).alias("line_hash"))
-    sets = lines.where(_in_bitmap(membership_bitmap(members, "line_hash", FILTER_BITS), "line_hash"))
+    sets = _with_shingles(lines.where(_in_bitmap(membership_bitmap(members, "line_hash", FILTER_BITS), "line_hash")))
     sets = stored(sets.groupBy("line_hash").agg(F.first("shingles").alias("shingles")), "line-sets")
     side = lambda name: sets.select(F.col("line_hash").alias(name), F.col("shingles").alias(f"{name}_set"))
     both = pairs.join(side("later"), "later").join(side("earlier"), "earlier")
@@ -65,7 +71,8 @@ def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _similar_lines(lines: DataFrame) -> DataFrame:
     """``line_hash`` of every line that is similar, but not equal, to a line that first occurs before it."""
-    rarity = F.lit(_rarity(lines))
+    shingled = _with_shingles(lines)
+    rarity = F.lit(_rarity(shingled))
 
     def rank(shingle):
         slot = shingle.bitwiseAND(F.lit(COUNTERS - 1)).cast("int") + 1
@@ -73,7 +80,7 @@ def _similar_lines(lines: DataFrame) -> DataFrame:
 
     n = F.size("shingles")
     prefix = n - F.ceil(n * SIMILARITY / 100).cast("int") + 1
-    ordered = lines.select("doc", "pos", "line_hash", n.alias("n"), F.explode(F.array(F.slice(F.sort_array(F.transform("shingles", rank)), F.lit(1), prefix))).alias("prefix"))
+    ordered = shingled.select("doc", "pos", "line_hash", n.alias("n"), F.explode(F.array(F.slice(F.sort_array(F.transform("shingles", rank)), F.lit(1), prefix))).alias("prefix"))
     postings = ordered.select("doc", "pos", "line_hash", "n", F.posexplode("prefix").alias("at", "shingle"))
     first = "min(struct(doc, pos, line_hash, n, at)) over (partition by shingle)"
     met = postings.select("*", F.expr(first).alias("hub"), F.expr("count(*) over (partition by shingle)").alias("size")).where("size > 1")
