@@ -89,7 +89,7 @@ def best_subset_split(df: DataFrame, column: str, label: str = "label") -> DataF
     totals = (
         counts.groupBy(label).agg(F.sum("cnt").alias("t"))
         .withColumn("n", F.sum("t").over(whole))
-        .withColumn("t2", F.sum(F.col("t") * F.col("t")).over(whole))
+        .withColumn("t2", F.sum(F.col("t").cast("double") * F.col("t")).over(whole))
     )
     max_mask = (1 << (k - 1)) - 1
     expanded = counts.filter(F.col(column).isNotNull()).select(
@@ -99,8 +99,8 @@ def best_subset_split(df: DataFrame, column: str, label: str = "label") -> DataF
     lt = F.col("t") - F.col("l")
     per_mask = per_label.groupBy("mask").agg(
         F.sum("l").alias("left_rows"),
-        F.sum(F.col("l") * F.col("l")).alias("l2"),
-        F.sum(F.col("t") * F.col("t") - lt * lt).alias("corr"),
+        F.sum(F.col("l").cast("double") * F.col("l")).alias("l2"),
+        F.sum(F.col("t").cast("double") * F.col("t") - lt.cast("double") * lt).alias("corr"),
         F.first("n").alias("n"),
         F.first("t2").alias("t2"),
     )

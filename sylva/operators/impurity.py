@@ -52,7 +52,7 @@ def impurity_by(
     best = F.min(F.when(present, F.struct((-F.col("cnt")).alias("neg"), F.col(label).alias("label"), F.col("cnt").alias("rows"))))
     out = counts.groupBy(*by).agg(
         F.sum(cnt).alias("n"),
-        F.sum(cnt * cnt).alias("sum_sq"),
+        F.sum(cnt.cast("double") * cnt.cast("double")).alias("sum_sq"),
         F.sum(_xlogx(cnt)).alias("sum_xlogx"),
         best.alias("best"),
     )

@@ -10,7 +10,6 @@ lateness.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +32,8 @@ DAILY_SCHEMA = T.StructType(
 
 
 def row_hash(columns: list[str]) -> F.Column:
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+    """Hash of a whole row; the time is written out, because JSON would cut it to milliseconds."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) if c == "scored_at" else F.col(c) for c in columns])), 256)
 
 
 def run(spark: SparkSession, scores_path: str, state_dir: str, files_per_trigger: int | None = None) -> str:
@@ -78,9 +78,9 @@ def daily_accuracy(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def stream_holdout_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rows, correct predictions and accuracy per model and day, over the held-out score stream."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    state = os.path.join(output_root(spark, output_dir), "holdout_stream", tag)
-    run(spark, table_path(data_dir, "holdout_scores"), state)
+    source = table_path(data_dir, "holdout_scores")
+    state = sinks.state_folder(spark, output_root(spark, output_dir), "holdout_stream", source)
+    run(spark, source, state)
     return daily_accuracy(spark, state)
 
 

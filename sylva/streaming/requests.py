@@ -19,7 +19,6 @@ No request is dropped for lateness; there is no watermark.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,14 +125,16 @@ def run(spark: SparkSession, requests_path: str, models: DataFrame, state_dir: s
     return state_dir
 
 
-def _state_dir(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return os.path.join(output_root(spark, output_dir), "request_stream", tag)
+def _processed(spark: SparkSession, data_dir: str, job: str, output_dir: str | None) -> str:
+    """Run the stream to its end with state of ``job``'s own, so that jobs can run side by side."""
+    source = table_path(data_dir, "score_requests")
+    state = sinks.state_folder(spark, output_root(spark, output_dir), job, source)
+    return run(spark, source, read_table(spark, data_dir, "tree_models"), state)
 
 
 def score_request_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One scored row per distinct request, from its earliest delivery, after the stream is processed."""
-    state = run(spark, table_path(data_dir, "score_requests"), read_table(spark, data_dir, "tree_models"), _state_dir(spark, data_dir, output_dir))
+    state = _processed(spark, data_dir, "request_scores", output_dir)
     return sinks.read_batches(spark, os.path.join(state, "scored"), SCORED_SCHEMA).select(
         "request_id", "model_name", "received_at", "prediction", "status"
     )
@@ -141,5 +142,5 @@ def score_request_stream(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def stream_prediction_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Running counts of predicted classes per model and hour of sending, late requests included."""
-    state = run(spark, table_path(data_dir, "score_requests"), read_table(spark, data_dir, "tree_models"), _state_dir(spark, data_dir, output_dir))
+    state = _processed(spark, data_dir, "request_counts", output_dir)
     return sinks.latest_counts(spark, os.path.join(state, "hourly_counts"), COUNTS_SCHEMA)

@@ -11,6 +11,7 @@ gives the same snapshot.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,20 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def state_folder(spark: SparkSession, root: str, job: str, source: str) -> str:
+    """Folder for the state of one job over one source.
+
+    A source folder keeps its state while files are added to it. A single file
+    that is replaced (another length or modification time) is a new source.
+    """
+    fs, p = _fs(spark, source)
+    status = fs.getFileStatus(p)
+    identity = [status.getPath().toString()]
+    if not status.isDirectory():
+        identity += [str(status.getLen()), str(status.getModificationTime())]
+    return os.path.join(root, job, hashlib.sha1("|".join(identity).encode()).hexdigest()[:12])
+
+
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of Parquet files under ``path`` (a folder), or of the single file ``path``, read with ``schema``."""
     fs, p = _fs(spark, path)
