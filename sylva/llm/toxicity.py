@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -171,8 +172,8 @@ def learn_lexicon(texts: list[str], toxic: list[int], least: int = 4, precision:
 
     An entry must occur in ``least`` toxic texts, and its toxic share, with
     both classes given equal weight, must reach ``precision``. Texts with the
-    same longest word count once, so that the words of one much-copied text do
-    not pass for abuse. A stem is taken only if it finds texts that the entries
+    same lowest hash of three neighbouring words count once, so that the words of
+    one much-copied text do not pass for abuse. A stem is taken only if it finds texts that the entries
     before it missed.
     """
 
@@ -180,10 +181,11 @@ def learn_lexicon(texts: list[str], toxic: list[int], least: int = 4, precision:
         words = set(WORD.findall(text.lower()))
         return {w + "$" for w in words if len(w) > 2} | {w[:n] for w in words for n in STEMS if len(w) > n}
 
-    holders: dict[str, set[str]] = {}
+    holders: dict[str, set[int]] = {}
     for text, label in zip(texts, toxic):
         if label:
-            origin = max(WORD.findall(text.lower()), key=lambda w: (len(w), w), default="")
+            words = WORD.findall(text.lower())
+            origin = min((zlib.crc32(" ".join(words[at : at + 3]).encode()) for at in range(max(1, len(words) - 2))))
             for e in entries(text):
                 holders.setdefault(e, set()).add(origin)
     holders = {e: origins for e, origins in holders.items() if len(origins) >= least}
@@ -198,7 +200,7 @@ def learn_lexicon(texts: list[str], toxic: list[int], least: int = 4, precision:
         abuse = len(holders[e]) / n_toxic
         return abuse / (abuse + (clean[e] + 0.1) / n_clean)
 
-    covered: set[str] = set()
+    covered: set[int] = set()
     words, stems = [], []
     for e in sorted((e for e in holders if share(e) >= precision), key=lambda e: (-len(holders[e]), not e.endswith("$"), -len(e), e)):
         if e.startswith(tuple(stems)):
