@@ -28,24 +28,29 @@ _HASH_BITS = 43
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Lines of at least five words: ``doc, pos, line_hash, words`` (hashes of the words in order)."""
+    """Lines of at least five words: ``doc, pos, line_hash, words``."""
     lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(F.col(text_col), "\n")).alias("pos", "line"))
-    words = "transform(array_remove(split(replace(replace(lower(line), '\\t', ' '), '\\r', ' '), ' '), ''), w -> xxhash64(w))"
+    words = "array_remove(split(replace(replace(lower(line), '\\t', ' '), '\\r', ' '), ' '), '')"
     # The generators keep the arrays from being computed again wherever they are used.
     words = lines.select("doc", "pos", F.explode(F.array(F.expr(words))).alias("words"))
     return words.where(F.size("words") >= WORDS_EACH).select("doc", "pos", F.xxhash64("words").alias("line_hash"), "words")
 
 
+#: Hash of the shingle that begins at word ``i``.
+SHINGLE = f"xxhash64({', '.join(f'get(words, i + {k})' for k in range(WORDS_EACH))})"
+
+
 def _with_shingles(lines: DataFrame) -> DataFrame:
     """``lines`` with ``shingles``, the distinct hashes of five neighbouring words, instead of ``words``."""
-    neighbours = ", ".join(f"get(words, i + {k})" for k in range(WORDS_EACH))
-    shingles = f"array_distinct(transform(sequence(0, greatest(0, size(words) - {WORDS_EACH})), i -> xxhash64({neighbours})))"
+    shingles = f"array_distinct(transform(sequence(0, greatest(0, size(words) - {WORDS_EACH})), i -> {SHINGLE}))"
     return lines.select("doc", "pos", "line_hash", F.explode(F.array(F.expr(shingles))).alias("shingles"))
 
 
 def _rarity(lines: DataFrame) -> np.ndarray:
     """For each counter, how frequent its shingles are over all lines, on a logarithmic scale from 0 to 255."""
-    counted = lines.select(F.explode("shingles").alias("s")).groupBy(F.expr(f"cast(s & {COUNTERS - 1} as int)").alias("slot")).count().toArrow()
+    # One row per shingle, instead of an array of them, stays within generated code.
+    places = lines.select("words", F.explode(F.expr(f"sequence(0, size(words) - {WORDS_EACH})")).alias("i"))
+    counted = places.groupBy(F.expr(f"cast({SHINGLE} & {COUNTERS - 1} as int)").alias("slot")).count().toArrow()
     counts = np.ones(COUNTERS)
     counts[counted["slot"].to_numpy()] += counted["count"].to_numpy()
     return np.minimum(255, 8 * np.log2(counts)).astype(np.int32)
@@ -72,7 +77,7 @@ def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 def _similar_lines(lines: DataFrame) -> DataFrame:
     """``line_hash`` of every line that is similar, but not equal, to a line that first occurs before it."""
     shingled = _with_shingles(lines)
-    rarity = F.lit(_rarity(shingled))
+    rarity = F.lit(_rarity(lines))
 
     def rank(shingle):
         slot = shingle.bitwiseAND(F.lit(COUNTERS - 1)).cast("int") + 1
