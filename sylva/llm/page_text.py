@@ -172,9 +172,11 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """
     rows = pages.select("page_id", "url", F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)", 1)).alias("host"), F.regexp_extract("url", r"^(?:(?:[A-Za-z][\w+.-]*:)?//[^/?#]*)?([^?#]*)", 1).alias("path"), "html")
     id_type = pages.schema["page_id"].dataType.simpleString()
-    parsed = rows.mapInArrow(_parse, f"page_id {id_type}, url string, host string, path string, lines array<struct<text:string,settled:boolean>>")
     order = ["host", "path", "page_id", "url"]
-    return parsed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_difference, f"page_id {id_type}, url string, text string")
+    # Pages are placed before they are parsed: finding the range bounds reads its input once more.
+    placed = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    parsed = placed.mapInArrow(_parse, f"page_id {id_type}, url string, host string, path string, lines array<struct<text:string,settled:boolean>>")
+    return parsed.mapInArrow(_difference, f"page_id {id_type}, url string, text string")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
