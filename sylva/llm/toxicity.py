@@ -31,7 +31,7 @@ CONTEXT = 120
 FIT_ROWS = 8_000
 #: Documents with a score of at least this are called toxic.
 THRESHOLD = 0.7
-STEMS = range(4, 9)
+STEMS = range(3, 9)
 FEATURES = ("abusive", "quoted", "stem")
 
 
@@ -173,13 +173,16 @@ def learn_lexicon(texts: list[str], toxic: list[int], least: int = 4, precision:
     An entry must occur in ``least`` toxic texts, and its toxic share, with
     both classes given equal weight, must reach ``precision``. Texts with the
     same lowest hash of three neighbouring words count once, so that the words of
-    one much-copied text do not pass for abuse. A stem is taken only if it finds texts that the entries
+    one much-copied text do not pass for abuse. A text holds a stem if at least
+    two of its words begin with it, since one word may do so by chance. A
+    shorter form of an entry is taken only if it finds texts that the entries
     before it missed.
     """
 
     def entries(text: str) -> set[str]:
         words = set(WORD.findall(text.lower()))
-        return {w + "$" for w in words if len(w) > 2} | {w[:n] for w in words for n in STEMS if len(w) > n}
+        stems = Counter(w[:n] for w in words for n in STEMS if len(w) > n)
+        return {w + "$" for w in words if len(w) > 2} | {stem for stem, n in stems.items() if n > 1}
 
     holders: dict[str, set[int]] = {}
     for text, label in zip(texts, toxic):
@@ -205,7 +208,8 @@ def learn_lexicon(texts: list[str], toxic: list[int], least: int = 4, precision:
     for e in sorted((e for e in holders if share(e) >= precision), key=lambda e: (-len(holders[e]), not e.endswith("$"), -len(e), e)):
         if e.startswith(tuple(stems)):
             continue
-        if e.endswith("$") and len(holders[e]) >= 3 * least or len(holders[e] - covered) >= least:
+        shorter = any(s.startswith(e) for s in stems)
+        if len(holders[e]) >= 3 * least and not shorter or len(holders[e] - covered) >= least:
             covered |= holders[e]
             (words if e.endswith("$") else stems).append(e.rstrip("$"))
     return sorted(words), sorted(stems)

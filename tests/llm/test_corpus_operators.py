@@ -146,3 +146,12 @@ def test_pages_are_compared_within_a_host(spark):
     rows = [(i, f"http://h.example/{i}", f"<div>Same notice for all</div><article><p>Body {i}</p></article>") for i in range(4)] + [(9, None, None)]
     out = {r["page_id"]: r["text"] for r in page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()}
     assert out[9] == "" and set(out) == {0, 1, 2, 3, 9} and all(f"Body {i}" in out[i] for i in range(4))
+
+
+def test_stems_count_only_where_several_words_share_them():
+    # Made-up words for the test: "grubba" begins abuse, and a clean text may hold one such word by chance.
+    abuse = [f"text{i} grubba{a} walks home grubba{b} today" for i, (a, b) in enumerate(["ler nik", "nik sol", "sol tam", "tam ler", "ler sol", "nik tam"][i % 6].split() for i in range(12))]
+    clean = [f"text{i} walks home today {'grubbanik' if i % 3 == 0 else 'slowly'}" for i in range(60)]
+    words, stems = toxicity.learn_lexicon(abuse + clean, [1] * len(abuse) + [0] * len(clean))
+    assert any("grubba".startswith(s) or s.startswith("grubba") for s in stems)
+    assert not {"walks", "home", "today"} & set(words)
