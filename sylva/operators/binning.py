@@ -69,10 +69,8 @@ def fit_equal_frequency(
         width = F.lit(1.0) / k.cast("double")
         bin_col = F.lit(0).cast("long") if n_all <= 1 else ((rank0 / F.lit(float(n_all - 1))) / width).cast("long")
     else:
-        n = F.col("t0")
-        bin_col = F.when(n <= 1, F.lit(0).cast("long")).otherwise(
-            F.least(k - 1, F.floor(smaller * k / (n - 1)).cast("long"))
-        )
+        ranks = ranks.withColumn("k", k)
+        bin_col = F.expr("CASE WHEN t0 <= 1 THEN 0L ELSE least(k - 1, (l0 - c0) * k div (t0 - 1)) END")
     edges = ranks.withColumn("bin", bin_col).groupBy("fpos", "bin").agg(F.max("value").alias("upper"))
     out: dict[str, list[tuple[float, int]]] = {c: [] for c in columns}
     for r in edges.collect():
@@ -92,6 +90,12 @@ def apply_edges(column: str, edges: list[tuple[float, int]], null_bin: int | Non
     return F.expr(f"CASE WHEN `{column}` IS NULL THEN {null_sql} {whens} ELSE {edges[-1][1]} END").cast("int")
 
 
+def bin_top(column: str, edges: list[tuple[float, int]]) -> Column:
+    """The largest value of each value's bin from fitted edges; NULL for the highest bin and for NULL."""
+    whens = " ".join(f"WHEN `{column}` <= {_sql_double(u)} THEN {_sql_double(u)}" for u, _ in edges[:-1])
+    return F.expr(f"CASE {whens} END" if whens else "NULL").cast("double")
+
+
 def ordered_codes(column: str, order: Sequence[str]) -> Column:
     """0-based position of the value in a declared order; NULL for NULL or values outside it."""
     pos = F.array_position(F.array(*[F.lit(v) for v in order]).cast("array<string>"), F.col(column).cast("string"))

@@ -56,10 +56,14 @@ def check_model(nodes: DataFrame, columns: Sequence[str], max_nodes: int = MAX_B
 
 
 def compile_models(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row per model: ``(model_name, trees array<struct<tree_id, nodes map>>, max_depth)``."""
+    """One row per model: ``(model_name, trees array<struct<tree_id, nodes map>>, max_depth)``.
+
+    A split on a feature that is not in ``features`` gets the position after
+    the last, where every row reads NULL and goes right.
+    """
     pos = F.create_map(*[x for i, f in enumerate(features) for x in (F.lit(f), F.lit(i + 1))])
     node = F.struct(
-        F.when(F.col("feature").isNotNull(), F.element_at(pos, F.col("feature"))).alias("fidx"),
+        F.when(F.col("feature").isNotNull(), F.coalesce(F.try_element_at(pos, F.col("feature")), F.lit(len(features) + 1))).alias("fidx"),
         F.col("threshold"),
         F.col("categories"),
         F.col("prediction"),

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from sylva.functions.impurity import entropy_of, gini_of, split_info_of, sum_sql
 
+
 def _c(prefix: str, k: int) -> list[str]:
     return [f"{prefix}{i}" for i in range(k)]
 
@@ -179,7 +180,7 @@ def _search(points: list[float], lo: int, hi: int, value: str) -> str:
         return str(lo)
     mid = (lo + hi) // 2
     return (
-        f"CASE WHEN {value} > {float(points[mid])!r}D THEN {_search(points, mid + 1, hi, value)} "
+        f"CASE WHEN {value} > CAST('{float(points[mid])!r}' AS DOUBLE) THEN {_search(points, mid + 1, hi, value)} "
         f"ELSE {_search(points, lo, mid, value)} END"
     )
 

@@ -24,7 +24,8 @@ def _models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bean_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_samples(read_table(spark, data_dir, "bean_samples"))
+    """Bean samples, repeats included: rows with one id are copies, so repeats are dropped after scoring, from narrower rows."""
+    return read_table(spark, data_dir, "bean_samples")
 
 
 def _score_bean(spark: SparkSession, data_dir: str, rows: DataFrame, names: list[str]) -> DataFrame:
@@ -38,14 +39,14 @@ def tree_predict(spark: SparkSession, data_dir: str, model: str = "bean_tree_a")
     """Leaf and prediction of the stored single tree for every distinct bean sample."""
     rows = _bean_samples(spark, data_dir).select("sample_id", *BEAN_MODEL_FEATURES)
     scored = _score_bean(spark, data_dir, rows, [model])
-    return scored.select("sample_id", F.col("leaves")[0]["leaf"].alias("leaf_id"), "prediction")
+    return distinct_samples(scored.select("sample_id", F.col("leaves")[0]["leaf"].alias("leaf_id"), "prediction"))
 
 
 def forest_predict(spark: SparkSession, data_dir: str, model: str = "bean_forest_b") -> DataFrame:
     """One unweighted vote per tree of the stored forest for every distinct bean sample."""
     rows = _bean_samples(spark, data_dir).select("sample_id", *BEAN_MODEL_FEATURES)
     scored = _score_bean(spark, data_dir, rows, [model])
-    return scored.select("sample_id", "prediction", F.col("votes").cast("int").alias("votes"))
+    return distinct_samples(scored.select("sample_id", "prediction", F.col("votes").cast("int").alias("votes")))
 
 
 def decision_paths(spark: SparkSession, data_dir: str, model: str = "bean_tree_a") -> DataFrame:
@@ -58,7 +59,8 @@ def decision_paths(spark: SparkSession, data_dir: str, model: str = "bean_tree_a
     viewed = rows.select("*", F.lit(model).alias("model_name"), nums.alias("_nums"), strs.alias("_strs"))
     joined = M.attach_models(viewed, compiled)
     path = M.path_of(F.col("trees")[0]["nodes"], F.col("max_depth"), F.col("_nums"), F.col("_strs"))
-    return joined.select("sample_id", path.alias("path")).select("sample_id", "path", F.size("path").alias("path_length"))
+    paths = distinct_samples(joined.select("sample_id", path.alias("path")))
+    return paths.select("sample_id", "path", F.size("path").alias("path_length"))
 
 
 def apply_split(spark: SparkSession, data_dir: str, prefix: str = "bean_") -> DataFrame:
@@ -116,7 +118,8 @@ def model_node_stats(spark: SparkSession, data_dir: str, model: str = "bean_tree
     """
     rows = known_classes(_bean_samples(spark, data_dir)).select("sample_id", "label", *BEAN_MODEL_FEATURES)
     scored = _score_bean(spark, data_dir, rows, [model])
-    leaf_label = scored.groupBy(F.col("leaves")[0]["leaf"].alias("leaf"), "label").agg(F.count(F.lit(1)).alias("cnt"))
+    reached = distinct_samples(scored.select("sample_id", F.col("leaves")[0]["leaf"].alias("leaf"), "label"))
+    leaf_label = reached.groupBy("leaf", "label").agg(F.count(F.lit(1)).alias("cnt"))
     per_node = _class_counts_by_node(leaf_label)
     nodes = M.model_nodes(_models(spark, data_dir), names=[model]).select("node_id")
     k = len(BEAN_CLASSES)
@@ -162,7 +165,8 @@ def prune_accuracy_tradeoff(spark: SparkSession, data_dir: str, model: str = "be
     """
     rows = known_classes(_bean_samples(spark, data_dir)).select("sample_id", "label", *BEAN_MODEL_FEATURES)
     scored = _score_bean(spark, data_dir, rows, [model])
-    leaf_label = scored.groupBy(F.col("leaves")[0]["leaf"].alias("leaf"), "label").agg(F.count(F.lit(1)).alias("cnt"))
+    reached = distinct_samples(scored.select("sample_id", F.col("leaves")[0]["leaf"].alias("leaf"), "label"))
+    leaf_label = reached.groupBy("leaf", "label").agg(F.count(F.lit(1)).alias("cnt"))
     anc = F.expr("transform(sequence(0, cast(floor(log2(leaf)) as int)), j -> shiftright(leaf, j))")
     leaf_anc = leaf_label.select("leaf", "label", "cnt", F.explode(anc).alias("node_id"))
     nodes = M.model_nodes(_models(spark, data_dir), names=[model])
@@ -196,6 +200,7 @@ def stored_model_accuracy(spark: SparkSession, data_dir: str, names=("bean_tree_
     """Accuracy and weighted precision, recall and F1 of stored models on every labelled bean sample."""
     rows = known_classes(_bean_samples(spark, data_dir)).select("sample_id", "label", *BEAN_MODEL_FEATURES)
     scored = _score_bean(spark, data_dir, rows, list(names))
+    scored = scored.select("sample_id", "model_name", "label", "prediction").dropDuplicates(["sample_id", "model_name"])
     return Mt.evaluate(scored, ["model_name"])
 
 

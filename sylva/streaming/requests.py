@@ -54,13 +54,6 @@ COUNTS_SCHEMA = T.StructType(
 )
 
 
-def usable_models(models: DataFrame, features=REQUEST_FEATURES) -> DataFrame:
-    """Nodes of the models whose split features are all carried by the request."""
-    nodes = M.model_nodes(models)
-    bad = nodes.filter(F.col("feature").isNotNull() & ~F.col("feature").isin(*features)).select("model_name").distinct()
-    return nodes.join(bad, "model_name", "left_anti")
-
-
 def first_deliveries(batch: DataFrame) -> DataFrame:
     """Each request's earliest delivery in the batch."""
     first = batch.groupBy("request_id").agg(F.min(F.struct("received_at", "model_name", "sent_at", "features")).alias("r"))
@@ -69,17 +62,16 @@ def first_deliveries(batch: DataFrame) -> DataFrame:
 
 def score_batch(batch: DataFrame, nodes: DataFrame) -> DataFrame:
     """Requests scored by the model they name; ``status`` is ok or unknown_model."""
-    scored = M.score(batch, nodes, REQUEST_FEATURES, source="features", how="left")
-    known = batch.select("model_name").distinct().join(nodes.select("model_name").distinct(), "model_name", "left_semi")
-    flagged = scored.join(F.broadcast(known.withColumn("known", F.lit(True))), "model_name", "left")
-    status = F.when(F.col("known"), F.lit("ok")).otherwise(F.lit("unknown_model"))
-    return flagged.select(
+    names = nodes.select("model_name").distinct()
+    flagged = batch.join(F.broadcast(names.withColumn("known", F.lit(True))), "model_name", "left")
+    scored = M.score(flagged, nodes, REQUEST_FEATURES, source="features", how="left")
+    return scored.select(
         "request_id",
         "model_name",
         "sent_at",
         "received_at",
         F.when(F.col("known"), F.col("prediction")).alias("prediction"),
-        status.alias("status"),
+        F.when(F.col("known"), F.lit("ok")).otherwise(F.lit("unknown_model")).alias("status"),
     )
 
 
@@ -98,7 +90,7 @@ def run(spark: SparkSession, requests_path: str, models: DataFrame, state_dir: s
     hourly counts; running again with the same folder resumes where the
     previous run stopped.
     """
-    nodes = usable_models(models).persist()
+    nodes = M.model_nodes(models).persist()
     scored_root = os.path.join(state_dir, "scored")
     counts_root = os.path.join(state_dir, "hourly_counts")
 
