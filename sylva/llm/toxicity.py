@@ -3,8 +3,8 @@
 The lexicon (whole words and word stems) is learned from labelled rows. It is
 kept as a trie and intersected with a Levenshtein automaton: a state is a set of
 (trie node, errors made) pairs, built the first time a text needs it, so each
-later letter costs one lookup. A hit counts as quoted when the text around it
-puts it between quotation marks. A logistic regression over the kinds of hits
+later letter costs one lookup. A hit counts as quoted when it stands between
+quotation marks that are paired from the start of its line. A logistic regression over the kinds of hits
 gives the score.
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from bisect import bisect_right
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -24,9 +25,10 @@ from pyspark.sql import functions as F
 from sylva.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
-OPENING, CLOSING = "“«„‹", "”»“›"
-#: Characters on each side of a hit that are searched for quotation marks.
-CONTEXT = 120
+MARK = re.compile('["“”„«»‹›\n]')
+#: Quotation marks that end a quotation, each with those that may have begun it.
+CLOSES = {'"': '"', "”": "“„", "“": "„", "»": "«", "›": "‹"}
+OPENING = '"“«„‹'
 #: Most labelled rows that a model is fitted on.
 FIT_ROWS = 8_000
 #: Documents with a score of at least this are called toxic.
@@ -105,13 +107,35 @@ class Lexicon:
         return None if not found else "misspelled" if min(found) else "abusive"
 
 
+def quoted_ranges(text: str) -> list[tuple[int, int]]:
+    """Ranges between quotation marks, in order and apart from each other. Marks are paired within a line, from its start."""
+    found: list[tuple[int, int]] = []
+    opened: dict[str, int] = {}
+    for m in MARK.finditer(text):
+        mark, at = m[0], m.start()
+        if mark == "\n":
+            opened.clear()
+            continue
+        begins = [opened.pop(o) for o in CLOSES.get(mark, "") if o in opened]
+        if begins:
+            start = min(begins)
+            while found and found[-1][1] > start:
+                start = min(start, found.pop()[0])
+            found.append((start, at))
+        elif mark in OPENING:
+            opened.setdefault(mark, at)
+    return found
+
+
+def encloses(ranges: list[tuple[int, int]], start: int, end: int) -> bool:
+    """Whether one of the ordered ``ranges`` holds all of ``start`` to ``end``."""
+    at = bisect_right(ranges, start, key=lambda r: r[0]) - 1
+    return at >= 0 and end <= ranges[at][1]
+
+
 def is_quoted(text: str, start: int, end: int) -> bool:
-    """Whether the nearest quotation marks around ``text[start:end]``, on its line, enclose it."""
-    left = text[max(0, start - CONTEXT) : start].rpartition("\n")[2]
-    right = text[end : end + CONTEXT].partition("\n")[0]
-    if left.count('"') % 2 and '"' in right:
-        return True
-    return max(map(left.rfind, OPENING)) > max(map(left.rfind, "”»›")) and any(c in right for c in CLOSING)
+    """Whether ``text[start:end]`` stands in a quotation on its line."""
+    return encloses(quoted_ranges(text), start, end)
 
 
 @dataclass
@@ -156,10 +180,11 @@ class Scorer:
                 found[word] = known[word]
         counts = Counter()
         if found:
+            quotations = quoted_ranges(text)
             for m in WORD.finditer(text):
                 kind = found.get(m[0].lower())
                 if kind:
-                    counts["quoted" if is_quoted(text, *m.span()) else kind] += 1
+                    counts["quoted" if encloses(quotations, *m.span()) else kind] += 1
         return [math.log1p(counts[f]) for f in FEATURES]
 
     def score(self, text: str) -> float:
