@@ -4,7 +4,8 @@ Lines are compared as sets of five-word shingles by an exact set-similarity
 join. Shingles are ordered from rare to frequent, so two lines with a Jaccard
 similarity of 0.8 share one of their first few shingles. Only lines that meet
 there, with fitting lengths and positions, are verified on their full sets. All of it
-runs as Spark SQL expressions.
+runs as Spark SQL expressions. Lines of fewer than five words form no such shingle and
+only go if all their words are the same as in an earlier line.
 
 In each group of lines that share a shingle, lines are first compared with the
 earliest one. Only lines that this leaves unmatched meet the others.
@@ -25,15 +26,19 @@ SIMILARITY = 80
 COUNTERS = 1 << 14
 FILTER_BITS = 1 << 20
 _HASH_BITS = 43
+#: Letters of scripts that put no spaces between words; each counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Lines of at least five words: ``doc, pos, line_hash, words``."""
+    """Lines of at least one word: ``doc, pos, line_hash, words``."""
     lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(F.col(text_col), "\n")).alias("pos", "line"))
+    line = F.when(F.octet_length("line") > F.length("line"), F.regexp_replace("line", UNSPACED, " $1 ")).otherwise(F.col("line"))
+    lines = lines.select("doc", "pos", line.alias("line"))
     words = "array_remove(split(replace(replace(lower(line), '\\t', ' '), '\\r', ' '), ' '), '')"
     # The generators keep the arrays from being computed again wherever they are used.
     words = lines.select("doc", "pos", F.explode(F.array(F.expr(words))).alias("words"))
-    return words.where(F.size("words") >= WORDS_EACH).select("doc", "pos", F.xxhash64("words").alias("line_hash"), "words")
+    return words.where(F.size("words") > 0).select("doc", "pos", F.xxhash64("words").alias("line_hash"), "words")
 
 
 #: Hash of the shingle that begins at word ``i``.
@@ -109,13 +114,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Positions of the lines to remove from each document, as ``doc, removed`` (line numbers from 0).
 
     A line goes if a line before it, by document id and position, has the same
-    words or a shingle similarity of at least 0.8. Lines of fewer than five
-    words stay.
+    words or a shingle similarity of at least 0.8. Blank lines stay.
     """
     lines = _lines(docs, id_col, text_col)
     places = stored(lines.select("doc", "pos", "line_hash"), "lines")
     firsts = places.groupBy("line_hash").agg(F.min(F.struct("doc", "pos")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    similar = _similar_lines(lines).select("line_hash", F.lit(True).alias("similar"))
+    similar = _similar_lines(lines.where(F.size("words") >= WORDS_EACH)).select("line_hash", F.lit(True).alias("similar"))
     marked = stored(firsts.select("line_hash", "first").join(similar, "line_hash", "full"), "repeated-lines")
     gone = places.join(marked, "line_hash").where("similar or struct(doc, pos) <> first")
     return gone.groupBy("doc").agg(F.collect_set("pos").alias("removed"))

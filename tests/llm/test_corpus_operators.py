@@ -62,10 +62,18 @@ def test_later_similar_lines_go(spark, nothing):
     rows = [(1, f"{line}\nshort line\n{other}"), (2, f"{line} end\nshort line\n{prose(9, 20)}"), (3, other.upper()), (4, None), (5, "")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
     out = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.without_repeated_lines(df).collect()}
-    assert out == {1: (rows[0][1], 0), 2: (f"short line\n{prose(9, 20)}", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0)}
+    assert out == {1: (rows[0][1], 0), 2: (prose(9, 20), 2), 3: ("", 1), 4: (None, 0), 5: ("", 0)}
     assert line_dedup.without_repeated_lines(nothing).count() == 0
 
 
+def test_short_and_unspaced_lines_go(spark):
+    # Made-up lines: the Chinese ones differ in their last letter only.
+    han = "".join(chr(0x4E00 + 37 * i) for i in range(60))
+    df = spark.createDataFrame([(1, f"All rights reserved.\n\n{han}"), (2, f"all  rights reserved.\n\n{han}"), (3, f"rights reserved.\n{han[:-1]}x")], "doc_id long, text string")
+    out = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.without_repeated_lines(df).collect()}
+    assert out == {1: (f"All rights reserved.\n\n{han}", 0), 2: ("", 2), 3: ("rights reserved.", 1)}
+
+
 def test_benchmark_passages_are_cut_in_blocks(spark, docs, nothing):
     item, tiny = prose(20, 15), "solitary remark"
     bench = spark.createDataFrame([(1, item), (2, tiny), (3, None), (4, "")], "item_id long, text string")
