@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,8 @@ ARTICLE = {"article", "main"}
 #: Names in class, id or role that mark a container as something beside the main text.
 ASIDE = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)(?:$|[\s_-])", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
-#: Lines aligned at once; longer pages are aligned in pieces of this length.
-PIECE = 4_000
+#: Most bits that an alignment keeps; larger ones are split where a longest common subsequence passes.
+MOST_BITS = 1 << 28
 
 
 class _Page(HTMLParser):
@@ -86,23 +87,51 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
     return page.lines
 
 
-def common_lines(a: list[str], b: list[str]) -> set[int]:
-    """Positions in ``a`` of a longest common subsequence of ``a`` and ``b``.
-
-    Each row of the alignment is one long integer with a bit for each line of ``b``.
-    """
-    if len(a) > PIECE or len(b) > PIECE:
-        cut = range(0, max(len(a), len(b)), PIECE)
-        return {at + i for at in cut for i in common_lines(a[at : at + PIECE], b[at : at + PIECE])}
-    places: dict[str, int] = {}
+def _rows(a: list[str], b: list[str]):
+    """Rows of the alignment of ``a`` and ``b``, each one long integer with a bit for each line of ``b``."""
+    where: dict[str, list[int]] = {}
     for j, line in enumerate(b):
-        places[line] = places.get(line, 0) | 1 << j
-    full = (1 << len(b)) - 1
-    rows = [full]
+        where.setdefault(line, []).append(j)
+    places: dict[str, int] = {}
+    for line, found in where.items():
+        bits = bytearray(found[-1] // 8 + 1)
+        for j in found:
+            bits[j // 8] |= 1 << j % 8
+        places[line] = int.from_bytes(bits, "little")
+    v = full = (1 << len(b)) - 1
+    yield v
     for line in a:
-        v = rows[-1]
         u = v & places.get(line, 0)
-        rows.append(((v + u) | (v - u)) & full)
+        v = ((v + u) | (v - u)) & full
+        yield v
+
+
+def _common_lengths(a: list[str], b: list[str]) -> np.ndarray:
+    """Length of the longest common subsequence of ``a`` and each beginning of ``b``."""
+    for last in _rows(a, b):
+        pass
+    bits = np.unpackbits(np.frombuffer(last.to_bytes(len(b) // 8 + 1, "little"), np.uint8), bitorder="little")[: len(b)]
+    return np.concatenate([[0], np.cumsum(1 - bits.astype(np.int64))])
+
+
+def common_lines(a: list[str], b: list[str]) -> set[int]:
+    """Positions in ``a`` of a longest common subsequence of ``a`` and ``b``."""
+    shorter = min(len(a), len(b))
+    start = next((i for i in range(shorter) if a[i] != b[i]), shorter)
+    end = next((i for i in range(shorter - start) if a[-1 - i] != b[-1 - i]), shorter - start)
+    middle_a, middle_b = a[start : len(a) - end], b[start : len(b) - end]
+    in_a, in_b = set(middle_a), set(middle_b)
+    at = [start + i for i, line in enumerate(middle_a) if line in in_b]
+    found = _aligned([a[i] for i in at], [line for line in middle_b if line in in_a])
+    return {*range(start), *(at[i] for i in found), *range(len(a) - end, len(a))}
+
+
+def _aligned(a: list[str], b: list[str]) -> set[int]:
+    if len(a) > 1 and len(a) * len(b) > MOST_BITS:
+        half = len(a) // 2
+        cut = int((_common_lengths(a[:half], b) + _common_lengths(a[half:][::-1], b[::-1])[::-1]).argmax())
+        return _aligned(a[:half], b[:cut]) | {half + i for i in _aligned(a[half:], b[cut:])}
+    rows = list(_rows(a, b))
     # A zero bit j in row i says that the subsequence of a[:i] and b[:j + 1] is longer than with b[:j].
     found, j = set(), len(b)
     for i in range(len(a), 0, -1):
