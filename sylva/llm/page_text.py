@@ -1,10 +1,10 @@
 """Main text of web pages by comparing each page with its neighbours on the same host.
 
-Markup settles most of a page: scripts, menus, footers and forms go, headings
-and paragraphs of the article stay. What it leaves open (lines in plain
-containers) is decided by differencing: pages are ordered by host and URL path,
-the open lines of neighbouring pages are aligned by their longest common
-subsequence, and shared lines are template text and go.
+Markup removes scripts, menus, footers and forms. All other lines, those of the
+article included, are decided by differencing: pages are ordered by host and URL
+path, neighbouring pages are aligned by their longest common subsequence, and
+shared lines are template text and go. Markup also tells which lines belong to
+the article, so that copies of an article do not remove each other.
 """
 
 from __future__ import annotations
@@ -144,18 +144,21 @@ def _aligned(a: list[str], b: list[str]) -> set[int]:
 
 
 def main_text(lines: list[tuple[str, bool]], neighbours: list[list[str]]) -> str:
-    """Article lines and those open lines that no neighbour shares.
+    """The lines of a page that no neighbour shares.
 
-    A neighbour with exactly the same open lines is taken for a copy of the
-    page and ignored if the page has no article lines of its own.
+    A neighbour that shares more than half of the article's text is taken for a
+    copy of it and removes only lines outside the article. A page without
+    article lines ignores neighbours with exactly the same lines.
     """
-    open_at = [i for i, (_, settled) in enumerate(lines) if not settled]
-    open_lines = [lines[i][0] for i in open_at]
+    texts = [text for text, _ in lines]
+    article = {i for i, (_, settled) in enumerate(lines) if settled}
+    size = lambda at: sum(len(texts[i]) for i in at)
     shared: set[int] = set()
     for other in neighbours:
-        if open_lines and (len(open_at) < len(lines) or other != open_lines):
-            shared |= {open_at[k] for k in common_lines(open_lines, other)}
-    return "\n".join(text for i, (text, _) in enumerate(lines) if i not in shared)
+        if article or other != texts:
+            common = common_lines(texts, other)
+            shared |= common - article if 2 * size(common & article) > size(article) else common
+    return "\n".join(text for i, text in enumerate(texts) if i not in shared)
 
 
 _LINES = pa.list_(pa.struct([("text", pa.string()), ("settled", pa.bool_())]))
@@ -169,7 +172,7 @@ def _parse(batches):
 
 def _difference(batches):
     """Compares each page of a sorted partition with the page before and the page after it on its host."""
-    before = None  # (host, open lines) of the last page written
+    before = None  # (host, lines) of the last page written
     held = None  # the page that waits for its successor
 
     def finish(page, after):
@@ -182,10 +185,10 @@ def _difference(batches):
         for at in range(len(batch)):
             page = {name: batch.column(name)[at].as_py() for name in ("page_id", "url", "host", "lines")}
             page["lines"] = [(x["text"], x["settled"]) for x in page["lines"]]
-            page["open"] = (page["host"], [t for t, settled in page["lines"] if not settled])
+            page["texts"] = (page["host"], [t for t, _ in page["lines"]])
             if held:
-                yield finish(held, page["open"])
-                before = held["open"]
+                yield finish(held, page["texts"])
+                before = held["texts"]
             held = page
     if held:
         yield finish(held, None)
@@ -195,7 +198,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """Main text of each row of ``pages`` (``page_id, url, html``), as ``page_id, url, text``.
 
     Null or empty pages give an empty text. Pages with the same URL are
-    neighbours of each other; a page alone on its host keeps its open lines.
+    neighbours of each other; a page alone on its host keeps all its lines.
     The pages of a large host are spread over many tasks in URL order, so the
     first and last page of a task have one neighbour instead of two.
     """

@@ -19,3 +19,11 @@ def test_long_pages_are_aligned_whole(monkeypatch):
         split = page_text.common_lines(a, b)
         rest = iter(b)
         assert len(split) == len(whole) and all(a[i] in rest for i in sorted(split))
+
+
+def test_notices_inside_articles_go_and_copies_stay():
+    page = lambda body: page_text.page_lines(f"<article><p>Read our notice</p><p>{body}</p></article><div>Shared line</div>")
+    texts = lambda lines: [t for t, _ in lines]
+    one, two = page("The first story is about rivers."), page("Another one tells of hills.")
+    assert page_text.main_text(one, [texts(two)]) == "The first story is about rivers."
+    assert page_text.main_text(one, [texts(one)]) == "Read our notice\nThe first story is about rivers."
