@@ -29,8 +29,7 @@ SAMPLES = 2
 #: Text whose lattices are built at once.
 BATCH_BYTES = 1 << 19
 #: Parts of a text that no piece crosses: a word with the spaces before it, spaces, a line end, or the space mark itself.
-#: Longer words are cut, which bounds the lattice of a part.
-PART = re.compile(f" {{0,8}}[^ \n{SPACE}]{{1,24}}| {{1,16}}|\n|{SPACE}")
+PART = re.compile(f" *[^ \n{SPACE}]+| +|\n|{SPACE}")
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -145,18 +144,22 @@ class Lattices:
         final = rest[source] == length
         target = np.where(final, -1, number[np.minimum(source + length, n - 1)])
         first = np.searchsorted(node, np.arange(n + 1))
-        total = np.ones(n + 1)  # the last entry stands for the end of a part
+        # Logarithms, since the paths through a long word have chances below the smallest number.
+        weight = np.log(weight)
+        total = np.zeros(n + 1)  # the last entry stands for the end of a part
         levels = np.searchsorted(rest[by_rest], np.arange(1, int(rest.max(initial=0)) + 2))
         for a, b in zip(levels[:-1], levels[1:]):
             if a < b:
                 e = slice(first[a], first[b])
-                weight[e] *= total[target[e]]
-                total[a:b] = np.add.reduceat(weight[e], first[a:b] - first[a])
-        share = weight / total[node]
+                weight[e] += total[target[e]]
+                begins = first[a:b] - first[a]
+                highest = np.maximum.reduceat(weight[e], begins)
+                total[a:b] = highest + np.log(np.add.reduceat(np.exp(weight[e] - highest[node[e] - a]), begins))
+        share = np.exp(weight - total[node])
         cumulative = np.cumsum(share)
         cumulative[first[1:] - 1] = np.arange(1, n + 1)
         self.first, self.cumulative, self.target, self.piece, self.share = first, cumulative, target, piece, share
-        self.log_share = np.log(share)
+        self.log_share = weight - total[node]
         with np.errstate(divide="ignore"):
             self.log_others = np.where(np.diff(first)[node] > 1, np.log(np.maximum(1 - share, 1e-300)), -np.inf)
         self.node = node
@@ -279,8 +282,9 @@ class Sampler:
         ends = np.cumsum([0, *map(len, parts)])
         lattices = Lattices(self.vocabulary, [p for ps in parts for p in ps])
         seeds = scrambled(keys.astype(np.uint64))
-        place = np.arange(ends[-1], dtype=np.uint64) - np.repeat(ends[:-1], np.diff(ends)).astype(np.uint64)
-        words = np.repeat(seeds, np.diff(ends)) + place * np.uint64(64)
+        # A walk takes at most one step, and one number, for each letter, so no two parts of a text share a number.
+        letters = np.cumsum([0, *(len(p) for ps in parts for p in ps)]).astype(np.uint64)
+        words = np.repeat(seeds, np.diff(ends)) + letters[:-1] - np.repeat(letters[ends[:-1]], np.diff(ends))
         walks = [lattices.walk(words + np.uint64(number << 40)) for number in range(self.samples)]
         out = []
         for at in range(len(texts)):
@@ -357,5 +361,9 @@ def default_model() -> str:
 
 
 def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two sampled segmentations of every document."""
-    return sample_segmentations(read_table(spark, data_dir, "documents"), default_model()).withColumnRenamed("id", "doc_id")
+    """Two sampled segmentations of every document, each with whether it decodes to the document's text."""
+    checksum = F.xxhash64(F.coalesce("text", F.lit("")))
+    docs = read_table(spark, data_dir, "documents").select(F.struct("doc_id", checksum.alias("checksum")).alias("doc"), "text")
+    sampled = sample_segmentations(docs, default_model(), "doc").select(F.struct("*").alias("row"), "pieces")
+    decoded = decode_pieces(sampled, default_model(), "row").withColumn("decodes", F.xxhash64("text") == F.col("id.id.checksum"))
+    return decoded.select("id.id.doc_id", *[f"id.{c}" for c in ("sample", "pieces", "log_probability", "log_inclusion")], "decodes")
