@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 
 from sylva.session import checkpoint_dir
 
+_SPACE = re.compile(rb"[ \t-\r]")
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet into the shared checkpoint folder and read it back.
@@ -25,6 +29,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def text_parts(text: bytes, size: int) -> Iterator[bytes]:
+    """``text`` in parts of about ``size`` bytes, cut at a space, tab or line end; such a character is lost at each cut."""
+    at = 0
+    while len(text) - at > size and (cut := _SPACE.search(text, at + size)):
+        yield text[at : cut.start()]
+        at = cut.end()
+    yield text[at:]
+
+
 def membership_bitmap(keys: DataFrame, column: str, bits: int) -> np.ndarray:
     """One bit per value of ``pmod(column, bits)`` that occurs, as an array of ``bits / 64`` words.
 
