@@ -188,19 +188,21 @@ def fit(docs: DataFrame, text_col: str = "text", bucket_bytes: int = BUCKET_BYTE
 
 
 class Block:
-    """Some rows of the model table, ready for lookups."""
-
-    def __init__(self, rows: pa.Table):
-        rows = rows.sort_by("bucket")
-        self.buckets = rows["buckets"][0].as_py() if len(rows) else 1
-        self.words = np.frombuffer(b"".join(rows["words"].to_pylist()), dtype=np.uint64)
-        self.counts = np.frombuffer(b"".join(rows["word_counts"].to_pylist()), dtype=np.int64)
-        pieces = rows["filter"].to_pylist()
-        self.filter = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+    """Some rows of the model table, ready for lookups. The columns are fetched one by one to need less memory."""
+
+    def __init__(self, rows: DataFrame):
+        def column(name: str) -> list[bytes]:
+            return rows.select("bucket", name).toArrow().sort_by("bucket")[name].to_pylist()
+
+        held = rows.select("bucket", "buckets", F.length("filter").alias("bytes")).toArrow().sort_by("bucket")
+        self.buckets = held["buckets"][0].as_py() if len(held) else 1
+        self.words = np.frombuffer(b"".join(column("words")), dtype=np.uint64)
+        self.counts = np.frombuffer(b"".join(column("word_counts")), dtype=np.int64)
+        self.filter = np.frombuffer(b"".join(column("filter")), dtype=np.uint8)
         self.sizes, self.starts = np.zeros(self.buckets, dtype=np.uint64), np.zeros(self.buckets, dtype=np.uint64)
-        held = rows["bucket"].to_numpy()
-        self.sizes[held] = [8 * len(p) for p in pieces]
-        self.starts[held] = np.cumsum([0, *(8 * len(p) for p in pieces)])[:-1]
+        bits = 8 * held["bytes"].to_numpy().astype(np.int64)
+        self.sizes[held["bucket"].to_numpy()] = bits
+        self.starts[held["bucket"].to_numpy()] = np.cumsum(bits) - bits
 
     def word_counts(self, words: np.ndarray) -> np.ndarray:
         """How often each word occurs; 0 for words that this block does not hold."""
@@ -300,12 +302,11 @@ def score(docs: DataFrame, model: DataFrame, columns: list[str] | None = None, t
     found = docs.select(F.struct(*[docs[c] for c in columns]).alias("row"), docs[text_col].cast("binary").alias("text"), F.lit(None).cast("binary").alias("counts"), F.lit(None).cast("binary").alias("levels"))
     row_type = found.schema["row"].dataType.simpleString()
     for at, held in enumerate(blocks):
-        part = Block(model.where(F.col("bucket").isin(held)).toArrow())
+        known = spark.sparkContext.broadcast(Block(model.where(F.col("bucket").isin(held))))
         last = at == len(blocks) - 1
         schema = "n_tokens long, n_known long, base_score double, score double" if last else "text binary, counts binary, levels binary"
-        found = found.mapInArrow(_look_up(spark.sparkContext.broadcast(part), last, tokens, vocabulary, trained), f"row {row_type}, {schema}")
-        if not last:
-            found = stored(found, "looked-up")
+        found = stored(found.mapInArrow(_look_up(known, last, tokens, vocabulary, trained), f"row {row_type}, {schema}"), "looked-up")
+        known.destroy()
     return found.withColumn("train_tokens", F.lit(tokens).cast("long"))
 
 

@@ -65,7 +65,7 @@ def test_filter_never_understates(spark):
     pairs = np.random.default_rng(2).integers(0, 1 << 63, 4000, dtype=np.uint64)
     counts = np.random.default_rng(3).integers(1, 40, 4000).astype(np.uint32)
     part = pa.table({"bucket": [0], "words": [b""], "word_counts": [b""], "pairs": [pairs.tobytes()], "pair_counts": [counts.tobytes()]})
-    block = lm.Block(lm._merge(part).append_column("buckets", [[1]]))
+    block = lm.Block(spark.createDataFrame(lm._merge(part).append_column("buckets", [[1]])))
     levels, exact = block.pair_levels(pairs), np.array([int(c).bit_length() for c in counts])
     assert (levels >= exact).all() and (levels > exact).mean() < 0.1
     assert (block.pair_levels(pairs + np.uint64(1)) > 0).mean() < 0.1
