@@ -31,7 +31,7 @@ from sylva.sources.tables import read_table
 #: A turn's key: 16 bytes of digest, then the number of words in its text.
 KEY = 20
 #: Turns that one trie holds, beside those of its last conversation.
-TRIE_TURNS = 1 << 20
+TRIE_TURNS = 1 << 18
 _NODE = "conv_id long, depth int, parent_conv_id long, n_convs long, n_children long, n_leaves long, saved_tokens long, ends_sha256 string, key binary, parent_key binary"
 
 
@@ -57,7 +57,7 @@ class DoubleArray:
     def __init__(self, turns: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
         self.base, self.check = np.zeros(64, dtype=np.int64), np.zeros(64, dtype=np.int64)
         self.check[: self.ROOT + 1] = -1
-        self.end = self.ROOT + 1
+        self.end = self.open = self.ROOT + 1
         node, depth = np.full(len(starts), self.ROOT), 0
         while len(alive := np.flatnonzero(lengths > depth)):
             parent, turn = node[alive], turns[starts[alive] + depth]
@@ -66,6 +66,16 @@ class DoubleArray:
             node[alive] = slots[np.cumsum(new) - 1]
             depth += 1
 
+    def _gaps(self, n: int) -> np.ndarray:
+        """The lowest free slot and other free ones within a distance that follows from ``n``."""
+        width = 2 * n + 64
+        self._grow(self.end + width)
+        while self.check[self.open : self.open + width].all():
+            self.open += width
+        gaps = self.open + np.flatnonzero(self.check[self.open : self.open + width] == 0)
+        self.open = int(gaps[0])
+        return gaps
+
     def _grow(self, size: int) -> None:
         if size > len(self.check):
             more = max(size, 2 * len(self.check)) - len(self.check)
@@ -77,19 +87,18 @@ class DoubleArray:
         sizes = np.diff(np.append(first, len(parents)))
         slots = np.empty(len(parents), dtype=np.int64)
         for at, size in zip(first[sizes > 1].tolist(), sizes[sizes > 1].tolist()):
-            own = turns[at : at + size] - turns[at]
-            gaps = np.flatnonzero(self.check[: self.end] == 0)[:8] if self.end < 4096 else ()
-            self._grow(self.end + int(own[-1]) + 1)
-            start = next((g for g in gaps if not self.check[g + own].any()), self.end)
+            own = turns[at : at + size] - turns[at : at + size].min()
+            gaps = self._gaps(size)[:64]
+            self._grow(self.end + int(own.max()) + 1)
+            start = next((g for g in gaps[gaps < self.end].tolist() if not self.check[g + own].any()), self.end)
             slots[at : at + size] = start + own
             self.check[start + own] = parents[at]
-            self.end = max(self.end, int(start + own[-1]) + 1)
+            self.end = max(self.end, int(start + own.max()) + 1)
         single = first[sizes == 1]
-        gaps = np.flatnonzero(self.check[: self.end] == 0)[: len(single)]
-        rest = len(single) - len(gaps)
-        self._grow(self.end + rest)
-        slots[single] = np.concatenate([gaps, np.arange(self.end, self.end + rest)])
-        self.end += rest
+        gaps = self._gaps(len(single))
+        gaps = gaps[gaps < self.end][: len(single)]
+        slots[single] = np.concatenate([gaps, np.arange(self.end, self.end + len(single) - len(gaps))])
+        self.end += len(single) - len(gaps)
         self.check[slots[single]] = parents[single]
         self.base[parents[first]] = slots[first] - turns[first]
         return slots
@@ -110,6 +119,12 @@ def trie_nodes(sequences: list[Sequence]) -> pa.RecordBatch:
     lengths = np.array([len(p) // KEY for p in paths])
     starts = np.cumsum(lengths) - lengths
     distinct, turns = np.unique(np.frombuffer(b"".join(paths), dtype=f"S{KEY}"), return_inverse=True)
+    # Turns are numbered in the order in which the levels of the trie name them, so siblings lie close together.
+    at = np.lexsort((np.repeat(np.arange(len(paths)), lengths), np.arange(len(turns)) - np.repeat(starts, lengths)))
+    order = at[np.sort(np.unique(turns[at], return_index=True)[1])]
+    number = np.empty(len(distinct), dtype=np.int64)
+    number[turns[order]] = np.arange(len(distinct))
+    distinct, turns = distinct[turns[order]], number[turns]
     words = distinct.view(np.uint8).reshape(-1, KEY)[:, 16:].copy().view(">u4").ravel().astype(np.int64)
     trie = DoubleArray(turns, starts, lengths)
     size, root = trie.end, trie.ROOT

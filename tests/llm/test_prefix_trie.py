@@ -107,3 +107,10 @@ def test_double_array_finds_its_sequences_alone():
 def test_no_conversations(spark):
     empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert prefix_trie.prefix_nodes(prefix_trie.turn_paths(empty)).count() == 0
+
+
+def test_room_follows_the_number_of_nodes():
+    """Siblings whose turns are numbered far apart share the room between them."""
+    pairs = np.array([[1_000 + i, turn] for i in range(1_000) for turn in (0, 9_000)])
+    trie = prefix_trie.DoubleArray(pairs.ravel(), np.arange(0, 4_000, 2), np.full(2_000, 2))
+    assert trie.end < 20_000
