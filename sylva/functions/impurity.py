@@ -64,6 +64,16 @@ def entropy_of(counts: Sequence[Column | str], n: Column | str | None = None) ->
     return F.when(n > 0, _total(terms)).otherwise(F.lit(0.0))
 
 
+def impurity_of(counts: Column, n: Column, criterion: str) -> Column:
+    """Impurity of an array of class counts with the sum ``n``; 0 for an empty set."""
+    size = n.cast("double")
+    if criterion == "gini":
+        value = F.lit(1.0) - F.aggregate(counts, F.lit(0.0), lambda a, c: a + c.cast("double") * c) / (size * size)
+    else:
+        value = F.aggregate(counts, F.lit(0.0), lambda a, c: a - F.when(c > 0, c / size * F.log2(c / size)).otherwise(0.0))
+    return F.when(n > 0, value).otherwise(F.lit(0.0))
+
+
 def split_info_of(n_left: Column | str, n_right: Column | str) -> Column:
     """Entropy of the two side sizes; an empty side contributes 0."""
     return entropy_of([n_left, n_right])

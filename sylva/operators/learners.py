@@ -69,9 +69,8 @@ def fit_forest(
     rows, classes = _training_rows(df, features, label, [key], max_bins)
     catalog = df.sparkSession.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, position int")
     allowed = R.allowed_positions(R.feature_subsets(catalog, num_trees, strategy, seed), features)
-    # One row per tree.
-    drawn = R.bootstrap_weights(rows, key, num_trees, fraction, seed).join(F.broadcast(allowed), "tree_id")
-    nodes = T.grow(drawn, features, classes, weight="weight", groups=["tree_id"], allowed="allowed", **limits)
+    drawn = rows.withColumn("draws", R.bootstrap_draws(F.col(f"`{key}`"), num_trees, fraction, seed))
+    nodes = T.grow(drawn, features, classes, groups=["tree_id"], draws="draws", allowed=allowed, **limits)
     return T.as_model(nodes, name)
 
 

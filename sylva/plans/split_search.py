@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sylva.functions.labels import BEAN_FEATURES
+from sylva.operators import intervals as I
 from sylva.operators import splits as S
 from sylva.operators.prepare import indexed, labelled
+from sylva.session import cut_lineage
 from sylva.sources.tables import read_table
 
 MIN_INFO_GAIN = 0.01
@@ -29,8 +31,10 @@ def _bean_labelled(spark: SparkSession, data_dir: str, keys: tuple[str, ...] = (
     return indexed(rows, classes).drop("label"), classes, cuts
 
 
-def _scored(rows: DataFrame, keys: list[str], k: int, cuts: dict, criterion: str = "gini") -> DataFrame:
-    return S.split_search(rows, keys, BEAN_FEATURES, "label_idx", k, criterion=criterion, cuts=cuts)
+def _search(spark: SparkSession, data_dir: str, keys: tuple[str, ...] = (), criterion: str = "gini") -> I.SplitSearch:
+    """Search over all labelled bean rows, with the labels as they are."""
+    bean = read_table(spark, data_dir, "bean_samples").select(*keys, *BEAN_FEATURES, "class")
+    return I.split_search(labelled(bean), keys, BEAN_FEATURES, "label", criterion)
 
 
 def root_split_search(spark: SparkSession, data_dir: str, min_info_gain: float = MIN_INFO_GAIN) -> DataFrame:
@@ -39,53 +43,25 @@ def root_split_search(spark: SparkSession, data_dir: str, min_info_gain: float =
     One row (feature, threshold, left_rows, right_rows, parent_gini, gain)
     when the best rounded Gini gain exceeds ``min_info_gain``, else none.
     """
-    rows, classes, cuts = _bean_labelled(spark, data_dir)
-    scored = _scored(rows, [], len(classes), cuts)
-    best = S.best_per_node(scored, [], min_info_gain, payload=["left_rows", "right_rows", "parent_impurity", "gain"])
-    best = S.feature_names(best, BEAN_FEATURES)
-    return best.select(
-        "feature",
-        "threshold",
-        "left_rows",
-        "right_rows",
-        F.col("parent_impurity").alias("parent_gini"),
-        "gain",
-    )
+    search = _search(spark, data_dir)
+    best = S.best_per_node(search.contenders(min_gain=min_info_gain), [], min_info_gain, payload=["left_rows", "right_rows", "parent_impurity", "gain"])
+    best = cut_lineage(best)
+    search.close()
+    return S.feature_names(best, BEAN_FEATURES).select("feature", "threshold", "left_rows", "right_rows", F.col("parent_impurity").alias("parent_gini"), "gain")
 
 
 def split_stats_gini(spark: SparkSession, data_dir: str, min_instances: int = MIN_INSTANCES, min_info_gain: float = MIN_INFO_GAIN) -> DataFrame:
     """Every threshold split of every feature scored by Gini, with the size and gain limits as ``valid``."""
-    rows, classes, cuts = _bean_labelled(spark, data_dir)
-    scored = S.feature_names(_scored(rows, [], len(classes), cuts), BEAN_FEATURES)
-    return scored.select(
-        "feature",
-        "threshold",
-        "left_rows",
-        "right_rows",
-        "parent_impurity",
-        "left_impurity",
-        "right_impurity",
-        "gain",
-        _valid(min_instances, min_info_gain),
-    )
+    scored = S.feature_names(_search(spark, data_dir).all_splits(), BEAN_FEATURES)
+    sides = ["left_rows", "right_rows", "parent_impurity", "left_impurity", "right_impurity"]
+    return scored.select("feature", "threshold", *sides, "gain", _valid(min_instances, min_info_gain))
 
 
 def split_stats_entropy(spark: SparkSession, data_dir: str, min_instances: int = MIN_INSTANCES, min_info_gain: float = MIN_INFO_GAIN) -> DataFrame:
     """Every threshold split scored by entropy; ``gain`` is the C4.5 gain ratio."""
-    rows, classes, cuts = _bean_labelled(spark, data_dir)
-    scored = S.feature_names(_scored(rows, [], len(classes), cuts, "entropy"), BEAN_FEATURES)
-    return scored.select(
-        "feature",
-        "threshold",
-        "left_rows",
-        "right_rows",
-        "parent_impurity",
-        "left_impurity",
-        "right_impurity",
-        "info_gain",
-        "gain",
-        _valid(min_instances, min_info_gain),
-    )
+    scored = S.feature_names(_search(spark, data_dir, criterion="entropy").all_splits(), BEAN_FEATURES)
+    sides = ["left_rows", "right_rows", "parent_impurity", "left_impurity", "right_impurity"]
+    return scored.select("feature", "threshold", *sides, "info_gain", "gain", _valid(min_instances, min_info_gain))
 
 
 def _valid(min_instances: int, min_info_gain: float):
@@ -98,28 +74,27 @@ def _valid(min_instances: int, min_info_gain: float):
 
 def best_split_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, the threshold with the lowest weighted child Gini; ties to the lower threshold."""
-    rows, classes, cuts = _bean_labelled(spark, data_dir)
-    scored = _scored(rows, [], len(classes), cuts)
-    weighted = (
-        F.col("left_rows").cast("double") * F.col("left_impurity") + F.col("right_rows").cast("double") * F.col("right_impurity")
-    ) / F.col("n").cast("double")
+    search = _search(spark, data_dir)
+    weighted = F.expr("(left_rows * left_impurity + right_rows * right_impurity) / n")
     best = (
-        scored.withColumn("weighted_gini", weighted)
+        search.contenders(per_feature=True).withColumn("weighted_gini", weighted)
         .groupBy("fpos")
         .agg(F.min(F.struct(F.round("weighted_gini", 10).alias("r"), "threshold", "weighted_gini")).alias("b"))
         .select("fpos", "b.threshold", "b.weighted_gini")
     )
+    best = cut_lineage(best)
+    search.close()
     return S.feature_names(best, BEAN_FEATURES).select("feature", "threshold", "weighted_gini")
 
 
 def best_split_node(spark: SparkSession, data_dir: str, min_info_gain: float = MIN_INFO_GAIN) -> DataFrame:
     """Each lot as a tree node: its row count and best split, or NULLs when none clears the limit."""
-    rows, classes, cuts = _bean_labelled(spark, data_dir, keys=("lot_id",))
-    k = len(classes)
-    totals = S.node_totals(rows, ["lot_id"], "label_idx", k)
-    scored = S.split_search(rows, ["lot_id"], BEAN_FEATURES, "label_idx", k, cuts=cuts)
-    best = S.feature_names(S.best_per_node(scored, ["lot_id"], min_info_gain, payload=["gain"]), BEAN_FEATURES)
-    return totals.select("lot_id", "n").join(best, "lot_id", "left").select("lot_id", "n", "feature", "threshold", "gain")
+    search = _search(spark, data_dir, ("lot_id",))
+    best = S.best_per_node(search.contenders(min_gain=min_info_gain), ["lot_id"], min_info_gain, payload=["gain"])
+    sizes = search.labels().groupBy("lot_id").agg(F.sum("total").alias("n"))
+    found = cut_lineage(sizes.join(S.feature_names(best, BEAN_FEATURES), "lot_id", "left").select("lot_id", "n", "feature", "threshold", "gain"))
+    search.close()
+    return found
 
 
 def node_class_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +61,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def written_once(df: DataFrame, label: str, records_per_file: int = 0) -> Iterator[DataFrame]:
+    """``df`` as a Parquet table in the shared checkpoint folder, removed at the end of the block.
+
+    The table survives the loss of executors. With ``records_per_file``, files are
+    cut after that many rows, so a small table is still read by several tasks.
+    """
+    spark = df.sparkSession
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    df.write.option("maxRecordsPerFile", records_per_file).parquet(folder)
+    try:
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def output_root(spark: SparkSession, output_dir: str | None = None) -> str:
     """Folder under which jobs write their tables.
 

@@ -46,11 +46,12 @@ def test_tree_matches_brute_force(spark, max_bins):
     assert shape(L.fit_tree(df, ["x", "y"], "kind", max_bins=max_bins)) == want
 
 
-def test_bucketed_sums_hold_infinite_cut_points(spark):
+def test_intervals_never_change_a_tree(spark):
+    """Infinite and missing values included."""
     _, df = small_table(spark)
     rows = df.selectExpr("x", "y", "cast(kind = 'b' as int) as label_idx")
-    one_window = T.grow(rows, ["x", "y"], ["a", "b"], cuts={})
-    assert shape(T.grow(rows, ["x", "y"], ["a", "b"], cuts={0: [5.0, 20.0], 1: [2.0, math.inf]})) == shape(one_window)
+    one = shape(T.grow(rows, ["x", "y"], ["a", "b"], intervals=1))
+    assert shape(T.grow(rows, ["x", "y"], ["a", "b"], intervals=7)) == one
     assert S.feature_cuts(rows, ["x", "y"], 4)
 
 
