@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from sylva.functions.labels import CREDIT_FEATURES
 from sylva.operators import impurity as I
 from sylva.operators.outcomes import current_labels
-from sylva.session import output_root
+from sylva.session import new_version, output_root
 from sylva.sources.tables import CREDIT_PROFILES_SCHEMA, read_table
 
 STATUSES = ("matched", "unlabelled", "orphan_label")
@@ -65,11 +65,11 @@ CSV_SCHEMA = T.StructType(
 def credit_csv_stage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage the training table as a CSV folder (header line, label last, NULL as empty) and read it back typed.
 
-    A re-run overwrites the folder.
+    Each run writes a folder of its own.
     """
     table = credit_training_table(spark, data_dir)
-    path = os.path.join(output_root(spark, output_dir), "credit_csv")
-    table.write.mode("overwrite").option("header", True).option("nullValue", "").csv(path)
+    path = new_version(spark, "credit_csv", output_dir)
+    table.write.option("header", True).option("nullValue", "").csv(path)
     return spark.read.schema(CSV_SCHEMA).option("header", True).option("nullValue", "").csv(path)
 
 

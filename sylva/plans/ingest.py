@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sylva.functions.labels import BEAN_CLASSES, BEAN_FEATURES, canonical_label, canonical_text
 from sylva.operators.prepare import distinct_samples
-from sylva.session import output_root
+from sylva.session import new_version
 from sylva.sources.tables import read_table
 
 CLEAN_COLUMNS = ("sample_id", "lot_id", "captured_at", "camera", *BEAN_FEATURES, "origin_region", "size_grade", "label")
@@ -45,10 +45,10 @@ def validate(bean: DataFrame) -> DataFrame:
 def bean_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the clean bean training table and its quarantine; return the clean table."""
     checked = validate(read_table(spark, data_dir, "bean_samples")).persist()
-    root = os.path.join(output_root(spark, output_dir), "bean_ingest")
+    root = new_version(spark, "bean_ingest", output_dir)
     clean_path = os.path.join(root, "clean")
-    checked.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(clean_path)
-    checked.filter(F.col("reason").isNotNull()).select("sample_id", "reason").write.mode("overwrite").parquet(
+    checked.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS).write.parquet(clean_path)
+    checked.filter(F.col("reason").isNotNull()).select("sample_id", "reason").write.parquet(
         os.path.join(root, "quarantine")
     )
     checked.unpersist()

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.functions.impurity import gini_of
 from sylva.functions.labels import BEAN_CLASSES, BEAN_FEATURES, CREDIT_FEATURES
+from sylva.operators import given_splits as G
 from sylva.operators import metrics as Mt
 from sylva.operators import models as M
 from sylva.operators.prepare import distinct_samples, known_classes
-from sylva.session import output_root
+from sylva.session import new_version
 from sylva.sources.tables import read_table
 
 BEAN_MODEL_FEATURES = (*BEAN_FEATURES, "origin_region", "size_grade")
@@ -138,6 +137,45 @@ def model_node_stats(spark: SparkSession, data_dir: str, model: str = "bean_tree
     )
 
 
+def stored_split_health(spark: SparkSession, data_dir: str, names=("bean_tree_a", "bean_forest_b"), min_instances: int = 10, min_info_gain: float = 0.01) -> DataFrame:
+    """Which stored splits still separate the classes: each one scored on the labelled samples that reach it.
+
+    A sample's path tells its side at every node on it: left leads to 2k. Splits that
+    no sample reaches have no rows, gain 0 and are not valid.
+    """
+    nodes = M.model_nodes(_models(spark, data_dir), names=list(names))
+    M.check_model(nodes, BEAN_MODEL_FEATURES)
+    rows = known_classes(_bean_samples(spark, data_dir)).select("sample_id", "label", *BEAN_MODEL_FEATURES)
+    nums, strs = M.feature_arrays(BEAN_MODEL_FEATURES)
+    viewed = rows.select("sample_id", "label", nums.alias("_nums"), strs.alias("_strs"), F.explode(F.array(*[F.lit(n) for n in names])).alias("model_name"))
+    joined = M.attach_models(viewed, M.compile_models(nodes, BEAN_MODEL_FEATURES))
+    paths = F.transform("trees", lambda t: F.struct(t["tree_id"].alias("tree_id"), M.path_of(t["nodes"], F.col("max_depth"), F.col("_nums"), F.col("_strs")).alias("path")))
+    walked = joined.select("model_name", "sample_id", "label", paths.alias("paths")).dropDuplicates(["model_name", "sample_id"])
+    steps = walked.select("model_name", "label", F.inline("paths")).select("model_name", "tree_id", "label", "path", F.posexplode("path").alias("at", "node_id"))
+    sides = steps.where(F.col("at") < F.size("path") - 1).withColumn("goes_left", F.col("path")[F.col("at") + 1] == F.col("node_id") * 2)
+    keys = ["model_name", "tree_id", "node_id"]
+    scored = G.score_sides(sides, keys, "label", min_instances, min_info_gain)
+    splits = nodes.where("feature is not null").select(*keys, "feature", F.col("gain").alias("stored_gain"))
+    zero = F.lit(0).cast("long")
+    return splits.join(scored, keys, "left").select(
+        *keys, "feature", F.coalesce("left_rows", zero).alias("left_rows"), F.coalesce("right_rows", zero).alias("right_rows"),
+        "stored_gain", F.coalesce("gain", F.lit(0.0)).alias("gain"), F.coalesce("valid", F.lit(False)).alias("valid"),
+    )
+
+
+def pruned_model_scores(spark: SparkSession, data_dir: str, names=("bean_tree_a", "bean_forest_b"), limit: float = 0.005) -> DataFrame:
+    """Prediction and votes of stored models pruned at ``limit``, without storing a pruned model first.
+
+    A split whose gain is unknown is kept.
+    """
+    nodes = M.model_nodes(_models(spark, data_dir), names=list(names))
+    M.check_model(nodes, BEAN_MODEL_FEATURES)
+    pruned = M.pruned_nodes(nodes.withColumn("gain", F.coalesce("gain", F.lit(float("inf")))), limit)
+    rows = _bean_samples(spark, data_dir).select("sample_id", *BEAN_MODEL_FEATURES, F.explode(F.array(*[F.lit(n) for n in names])).alias("model_name"))
+    scored = M.score(rows, pruned, BEAN_MODEL_FEATURES)
+    return scored.select("model_name", "sample_id", "prediction", F.col("votes").cast("int").alias("votes")).dropDuplicates(["model_name", "sample_id"])
+
+
 def model_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trees, nodes, leaves, maximum depth and features used of each stored model."""
     return M.model_shape(M.model_nodes(_models(spark, data_dir)))
@@ -207,8 +245,8 @@ def stored_model_accuracy(spark: SparkSession, data_dir: str, names=("bean_tree_
 def batch_score_table(spark: SparkSession, data_dir: str, model: str = "credit_tree_c", output_dir: str | None = None) -> DataFrame:
     """Score every credit account with the stored credit tree and write the predictions as a Parquet table.
 
-    Fails when the model is missing or uses a column the table lacks. A
-    re-run replaces the table.
+    Fails when the model is missing or uses a column the table lacks. Each
+    run writes a table of its own.
     """
     profiles = read_table(spark, data_dir, "credit_profiles")
     nodes = M.model_nodes(_models(spark, data_dir), names=[model])
@@ -217,6 +255,6 @@ def batch_score_table(spark: SparkSession, data_dir: str, model: str = "credit_t
     rows = profiles.select("account_id", *features).withColumn("model_name", F.lit(model))
     scored = M.score(rows, nodes, features)
     out = scored.select("account_id", F.col("leaves")[0]["leaf"].alias("leaf_id"), "prediction")
-    path = os.path.join(output_root(spark, output_dir), "batch_scores", model)
-    out.write.mode("overwrite").parquet(path)
+    path = new_version(spark, f"batch_scores/{model}", output_dir)
+    out.write.parquet(path)
     return spark.read.parquet(path)

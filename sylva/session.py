@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,6 +79,15 @@ def written_once(df: DataFrame, label: str, records_per_file: int = 0) -> Iterat
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def new_version(spark: SparkSession, name: str, output_dir: str | None = None) -> str:
+    """A folder for one run's copy of the table ``name``; the last one by name is the current one.
+
+    Earlier copies stay readable, also for results that still refer to them.
+    """
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
+    return os.path.join(output_root(spark, output_dir), name, f"{stamp}-{uuid.uuid4().hex[:8]}")
+
+
 def output_root(spark: SparkSession, output_dir: str | None = None) -> str:
     """Folder under which jobs write their tables.
 
