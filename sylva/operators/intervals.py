@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sylva.operators.splits import rounded_gain
+from sylva.session import cut_lineage
 
 INTERVALS = 256
 #: Interval of missing values, after all others.
@@ -59,7 +60,9 @@ def with_cells(df: DataFrame, features: Sequence[str], cuts: list[list[float]],
     splits = [[-edge, *points, edge] for points in cuts]
     cells = [f"_cell{i}" for i in range(len(features))]
     wide = Bucketizer(splitsArray=splits, inputCols=columns, outputCols=cells, handleInvalid="keep").transform(wide)
-    return wide.select(*keep, F.array(*columns, F.lit(0.0)).alias("values"), F.array(*[F.col(c).cast("int") for c in cells], F.lit(0)).alias("cells"))
+    # Made by a generator: as plain columns the arrays would give the optimizer a constraint for every mix of their parts.
+    arrays = F.struct(F.array(*columns, F.lit(0.0)).alias("values"), F.array(*[F.col(c).cast("int") for c in cells], F.lit(0)).alias("cells"))
+    return wide.select(*keep, F.inline(F.array(arrays)))
 
 
 def _entries(rows: DataFrame, keep: Sequence[str], n_features: int, allowed: str | None, whole: bool) -> DataFrame:
@@ -198,7 +201,8 @@ class SplitSearch:
 
     def all_splits(self) -> DataFrame:
         """Every observed value of every feature as a threshold, scored."""
-        return self._inside(self._intervals(), some=False)
+        # The small table of intervals is stored, so the plan that follows stays short.
+        return self._inside(cut_lineage(self._intervals()), some=False)
 
     def contenders(self, per_feature: bool = False, min_rows: int = 0, min_gain: float | None = None) -> DataFrame:
         """Scored splits among which is the best one of each node, all its ties included.
