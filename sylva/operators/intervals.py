@@ -21,18 +21,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sylva.operators.splits import rounded_gain
+from sylva.operators.splits import check_criterion, rounded_gain
 from sylva.session import cut_lineage
 
 INTERVALS = 256
 #: Interval of missing values, after all others.
 MISSING = 1 << 30
-CRITERIA = ("gini", "entropy")
-
-
-def check_criterion(criterion: str) -> None:
-    if criterion not in CRITERIA:
-        raise ValueError(f"criterion {criterion!r} is not one of {', '.join(CRITERIA)}")
 
 
 def _number(feature: str) -> Column:

@@ -140,3 +140,9 @@ def test_request_feature_drift(spark, tiny_dir, samples):
 def test_equal_distributions_have_no_distance(spark):
     base = spark.createDataFrame([(0, i // 4, float(i)) for i in range(9)], "fpos int, cell int, value double")
     assert drift.distances(base, base.withColumn("month", F.lit(1)), "month").first()["distance"] == 0.0
+
+
+def test_a_second_run_leaves_earlier_results_readable(spark, tiny_dir):
+    first = stored_models.batch_score_table(spark, tiny_dir)
+    second = stored_models.batch_score_table(spark, tiny_dir)
+    assert first.count() == second.count() > 0
