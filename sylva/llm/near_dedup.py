@@ -7,9 +7,10 @@ flips one bit, so the number of ones in the XOR of two sketches tells how many
 samples differ, most precisely for very similar sets. Pairs that the sketch
 leaves open are confirmed on the full shingle sets.
 
-Large buckets are not paired out. Every member is first compared with one hub of
-its bucket; only members that stay outside the hub's component are then compared
-with the rest of the bucket, inside the join, so that only promising pairs leave it.
+Large buckets are not paired out. Every member is compared with one hub of its
+bucket, and for a few turns members of other components meet a new hub. Documents
+that still lie outside the main component of a bucket go through an exact
+prefix-filter join: sets with a similarity of 0.8 share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ SKETCH_BITS = 256
 #: Most ones in the XOR of two sketches; five standard deviations above what a similarity of 0.8 gives.
 MOST_DIFFERENT = 86
 FILTER_BITS = 1 << 23
+#: How often buckets choose a hub. More turns leave fewer documents to the prefix join and never change the result.
+TURNS = 3
 _SEED = np.random.default_rng(20_240_611)
 _FACTORS = _SEED.integers(1, 1 << 63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = _SEED.integers(0, 1 << 63, BANDS * BAND_ROWS, dtype=np.uint64)
@@ -93,19 +96,65 @@ def _sets(bitmap: np.ndarray, words_each: int):
     return run
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, words_each: int, similarity: int) -> DataFrame:
-    """The pairs (``a, b``) whose full shingle sets reach the similarity. Only texts in a pair have their sets built."""
-    pairs = stored(pairs, "pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(F.xxhash64("id").alias("id_hash"))
-    bitmap = membership_bitmap(ids, "id_hash", FILTER_BITS)
+def _shingle_sets(ids: DataFrame, texts: DataFrame, words_each: int) -> DataFrame:
+    """Full shingle sets (``id, shingles``) of the texts whose id occurs in ``ids``, and of a few others."""
+    bitmap = membership_bitmap(ids.select(F.xxhash64("id").alias("id_hash")), "id_hash", FILTER_BITS)
     id_type = texts.schema["id"].dataType.simpleString()
-    sets = texts.select("id", F.xxhash64("id").alias("id_hash"), "data").mapInArrow(_sets(bitmap, words_each), f"id {id_type}, shingles array<long>")
-    sets = stored(sets, "shingles")
+    return stored(texts.select("id", F.xxhash64("id").alias("id_hash"), "data").mapInArrow(_sets(bitmap, words_each), f"id {id_type}, shingles array<long>"), "shingles")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The pairs (``a, b``) whose full shingle sets reach the similarity."""
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
     shared = F.size(F.array_intersect("sa", "sb")).cast("long")
     return stored(both.select("a", "b", shared.alias("shared"), (F.size("sa") + F.size("sb")).alias("total")).where(f"100 * shared >= {similarity} * (total - shared)").select("a", "b"), "confirmed")
 
 
+DIFFERENT = " + ".join(f"bit_count(sa[{i}] ^ sb[{i}])" for i in range(SKETCH_BITS // 64))
+
+
+def _near(similarity: int) -> str:
+    """Condition on set sizes and sketches that every pair of similar documents meets."""
+    return f"100 * least(na, nb) >= {similarity} * greatest(na, nb) and {DIFFERENT} <= {MOST_DIFFERENT}"
+
+
+def _side(signs: DataFrame, name: str) -> DataFrame:
+    return signs.select(F.col("id").alias(name), F.col("n_shingles").alias(f"n{name}"), F.col("sketch").alias(f"s{name}"))
+
+
+def _hub_pairs(placed: DataFrame, signs: DataFrame, turn: int, similarity: int) -> DataFrame:
+    """Candidates ``a, b`` between members of a bucket and its hub; of each component that a member meets, only the likeliest."""
+    # At first buckets with the same members share a hub; later each chooses its own.
+    order = F.xxhash64("id", "key", F.lit(turn)) if turn else F.xxhash64("id")
+    hubs = placed.groupBy("key").agg(F.min(F.struct(order.alias("order"), "id", "part")).alias("hub"))
+    met = placed.join(hubs, "key").where("part <> hub.part").select(F.col("id").alias("a"), F.col("hub.id").alias("b"), F.col("hub.part").alias("pb")).distinct()
+    met = met.join(_side(signs, "a"), "a").join(_side(signs, "b"), "b").where(_near(similarity))
+    return met.groupBy("a", "pb").agg(F.min(F.struct(F.expr(DIFFERENT).alias("different"), "b")).alias("best")).select("a", "best.b")
+
+
+def _outside_pairs(placed: DataFrame, signs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """All candidates ``a, b`` of different components in which one lies outside the main component of a bucket."""
+    sizes = placed.select("id", "part").distinct().groupBy("part").agg(F.count("*").alias("size"))
+    main = placed.join(sizes, "part").groupBy("key").agg(F.max(F.struct("size", "part")).alias("main"), F.min("part").alias("low"), F.max("part").alias("high"))
+    outside = F.max(F.col("part") != F.col("main.part")).alias("outside")
+    rest = stored(placed.join(main.where("low <> high"), "key").groupBy("id", "part").agg(outside).join(signs, "id"), "outside")
+
+    shingles = sets.join(rest.select("id"), "id").select("id", F.explode("shingles").alias("shingle")).distinct()
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("documents"))
+    rare = shingles.join(counts, "shingle").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("documents", "shingle"))).alias("rare"))
+    prefix = F.expr(f"slice(rare, 1, size(rare) - cast(ceil(size(rare) * {similarity} / 100) as int) + 1)")
+    postings = rare.select("id", F.posexplode(prefix).alias("at", "entry")).where("entry.documents > 1").select("id", "at", "entry.shingle")
+    postings = stored(postings.join(rest, "id"), "postings")
+
+    def side(name: str) -> DataFrame:
+        return postings.select("shingle", F.col("id").alias(name), F.col("at").alias(f"at{name}"), F.col("part").alias(f"p{name}"), F.col("n_shingles").alias(f"n{name}"), F.col("sketch").alias(f"s{name}"), F.col("outside").alias(f"o{name}"))
+
+    # The first shingle that two sets share leaves room for all others they must share.
+    room = f"{100 + similarity} * least(na - ata, nb - atb) >= {similarity} * (na + nb)"
+    found = side("a").where("oa").join(side("b"), "shingle").where(f"pa <> pb and (not ob or a < b) and {room} and {_near(similarity)}")
+    return found.select("a", "b").distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_each: int = 5, similarity: int = SIMILARITY) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``similarity`` percent.
 
@@ -123,34 +172,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signs = signed.join(nodes.select(F.col("node").alias("id"), "set_hash"), ["id", "set_hash"], "left_semi")
     signs = stored(signs.select("id", "n_shingles", "sketch", "bands").dropDuplicates(["id"]), "distinct")
     members = signs.select("id", F.explode("bands").alias("key"))
-    hub = F.min(F.struct(F.xxhash64("id").alias("order"), "id"))
-    buckets = stored(members.groupBy("key").agg(F.count("*").alias("n"), hub.alias("hub")).where("n > 1").select("key", F.col("hub.id").alias("hub")), "buckets")
-    members = stored(members.join(buckets, "key"), "members")
-
-    brief = signs.select("id", "n_shingles", "sketch")
-    side = lambda name: brief.select(F.col("id").alias(name), F.col("n_shingles").alias(f"n{name}"), F.col("sketch").alias(f"s{name}"))
-    different = " + ".join(f"bit_count(sa[{i}] ^ sb[{i}])" for i in range(SKETCH_BITS // 64))
-    near = f"100 * least(na, nb) >= {similarity} * greatest(na, nb) and {different} <= {MOST_DIFFERENT}"
-    ordered = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-
-    spokes = members.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    spokes = spokes.join(side("a"), "a").join(side("b"), "b").where(near).select(*ordered).distinct()
-    links = _confirmed(spokes, texts, words_each, similarity)
-    groups = stored(connected_components(links), "components")
-
-    # Members outside their hub's component may still be linked to other members.
-    placed = members.join(groups, "id", "left").select("key", "id", "hub", F.coalesce("component_id", "id").alias("part"))
-    hubs = groups.select(F.col("id").alias("hub"), F.col("component_id").alias("hub_part"))
-    placed = stored(placed.join(hubs, "hub", "left").select("key", "id", "part", (F.col("part") != F.coalesce("hub_part", "hub")).alias("outside"), (F.col("id") == F.col("hub")).alias("is_hub")), "placed")
-    mixed = placed.where("outside").select("key").distinct()
-    rest = placed.join(mixed, "key", "left_semi").join(brief, "id")
-    one = rest.where("outside").select("key", F.col("id").alias("a"), F.col("part").alias("pa"), F.col("n_shingles").alias("na"), F.col("sketch").alias("sa"))
-    other = rest.where("not is_hub").select("key", F.col("id").alias("b"), F.col("part").alias("pb"), F.col("n_shingles").alias("nb"), F.col("sketch").alias("sb"), F.col("outside").alias("ob"))
-    more = one.join(other, "key").where(f"pa <> pb and (not ob or a < b) and {near}").select(*ordered).distinct()
-    more = stored(more.join(spokes, ["a", "b"], "left_anti"), "more")
-    if more.take(1):
-        links = links.union(_confirmed(more, texts, words_each, similarity))
-        groups = stored(connected_components(links), "components")
+    members = stored(members.join(members.groupBy("key").count().where("count > 1").select("key"), "key"), "members")
+    signs = signs.select("id", "n_shingles", "sketch")
+    sets = _shingle_sets(members.select("id").distinct(), texts, words_each)
+
+    groups = members.select("id", F.col("id").alias("component_id")).limit(0)
+    for turn in range(TURNS + 1):
+        placed = stored(members.join(groups, "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("part")), "placed")
+        pairs = _hub_pairs(placed, signs, turn, similarity) if turn < TURNS else _outside_pairs(placed, signs, sets, similarity)
+        links = _confirmed(stored(pairs, "pairs"), sets, similarity)
+        groups = stored(connected_components(links.union(groups.select("id", "component_id"))), "components")
 
     nodes = stored(nodes.join(groups.select(F.col("id").alias("node"), "component_id"), "node", "left").select("set_hash", "n_shingles", F.coalesce("component_id", "node").alias("component_id")), "nodes")
     result = signed.select("id", "n_shingles", "set_hash").join(nodes, ["set_hash", "n_shingles"], "left")

@@ -57,6 +57,30 @@ def test_near_duplicates_match_brute_force(docs, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_in_large_groups_match_brute_force(spark):
+    """Edited copies around the limit of similarity, compared on word pairs, with null, empty and one-word texts."""
+    draw = random.Random(5)
+    texts = {}
+    for family in range(6):
+        base = prose(200 + family, 60).split()
+        for copy in range(40):
+            words = [f"edit{draw.randrange(10**6)}" if draw.random() < family / 80 else w for w in base]
+            texts[family * 1000 + copy] = " ".join(words[draw.randrange(5) :])
+    texts |= {9001: None, 9002: "", 9003: "alone", 9004: " Alone\n", 9005: "alone again"}
+    rows = [(i, t, "x") for i, t in texts.items()] + [(9004, texts[9004], "again")]
+    words = {i: (t or "").lower().split() for i, t in texts.items()}
+    sets = {i: set(zip(w, w[1:])) or {tuple(w)} - {()} for i, w in words.items()}
+    expected = {i: i for i in sets}
+    for a in sorted(sets):
+        for b in sorted(sets):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and expected[a] != expected[b]:
+                low, high = sorted((expected[a], expected[b]))
+                expected = {i: low if c == high else c for i, c in expected.items()}
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, component_id string"), words_each=2).collect()
+    assert len(found) == len(rows)
+    assert {r["id"]: (r["component_id"], r["n_shingles"]) for r in found} == {i: (c, len(sets[i])) for i, c in expected.items()}
+
+
 def test_later_similar_lines_go(spark, nothing):
     line, other = prose(7, 60), prose(8, 30)
     rows = [(1, f"{line}\nshort line\n{other}"), (2, f"{line} end\nshort line\n{prose(9, 20)}"), (3, other.upper()), (4, None), (5, "")]
