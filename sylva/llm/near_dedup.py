@@ -28,6 +28,8 @@ SIMILARITY = 80
 #: A pair with a Jaccard similarity of 0.8 misses all bands once in about 70,000 times.
 BANDS, BAND_ROWS = 28, 5
 SKETCH_BITS = 256
+#: A second bitmap, in which every shingle of the set flips one bit. Its XOR never has more ones than shingles differ.
+PARITY_BITS = 512
 #: Most ones in the XOR of two sketches; five standard deviations above what a similarity of 0.8 gives.
 MOST_DIFFERENT = 86
 FILTER_BITS = 1 << 23
@@ -54,14 +56,16 @@ def shingle_set(data: bytes, words_each: int) -> np.ndarray:
 
 
 def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Band keys and odd sketch (four 64-bit words) of a non-empty shingle set."""
+    """Band keys of a non-empty shingle set, and its odd sketch followed by the parity bitmap of all its shingles, as 64-bit words."""
     lowest = np.full(len(_FACTORS), np.iinfo(np.uint64).max, dtype=np.uint64)
     for at in range(0, len(shingles), _PIECE):
         lowest = np.minimum(lowest, (shingles[at : at + _PIECE] * _FACTORS[:, None] + _OFFSETS[:, None]).min(axis=1))
     mixed = (lowest ^ lowest >> np.uint64(29)) * _MIX
     mixed ^= mixed >> np.uint64(32)
     flips = np.bincount((mixed * _FACTORS >> np.uint64(56)).astype(np.int64), minlength=SKETCH_BITS) & 1
-    return mixed.reshape(BANDS, BAND_ROWS).sum(axis=1, dtype=np.uint64) * _MIX[:BANDS], np.packbits(flips.astype(np.uint8)).view(np.uint64)
+    parity = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    sketch = np.packbits(np.concatenate([flips, parity]).astype(np.uint8)).view(np.uint64)
+    return mixed.reshape(BANDS, BAND_ROWS).sum(axis=1, dtype=np.uint64) * _MIX[:BANDS], sketch
 
 
 def _sign(words_each: int):
@@ -72,7 +76,7 @@ def _sign(words_each: int):
                 shingles = shingle_set(value.as_py() or b"", words_each)
                 sizes.append(len(shingles))
                 marks.append(int(xxhash.xxh3_64_intdigest(shingles.tobytes())))
-                keys, sketch = signature(shingles) if len(shingles) else (np.empty(0, np.uint64), np.zeros(4, np.uint64))
+                keys, sketch = signature(shingles) if len(shingles) else (np.empty(0, np.uint64), np.zeros(0, np.uint64))
                 bands.append(keys.view(np.int64))
                 sketches.append(sketch.view(np.int64))
             longs = pa.list_(pa.int64())
@@ -111,11 +115,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
 
 
 DIFFERENT = " + ".join(f"bit_count(sa[{i}] ^ sb[{i}])" for i in range(SKETCH_BITS // 64))
+CHANGED = " + ".join(f"bit_count(sa[{i}] ^ sb[{i}])" for i in range(SKETCH_BITS // 64, (SKETCH_BITS + PARITY_BITS) // 64))
 
 
 def _near(similarity: int) -> str:
     """Condition on set sizes and sketches that every pair of similar documents meets."""
-    return f"100 * least(na, nb) >= {similarity} * greatest(na, nb) and {DIFFERENT} <= {MOST_DIFFERENT}"
+    return f"100 * least(na, nb) >= {similarity} * greatest(na, nb) and {DIFFERENT} <= {MOST_DIFFERENT} and {100 + similarity} * ({CHANGED}) <= {100 - similarity} * (na + nb)"
 
 
 def _side(signs: DataFrame, name: str) -> DataFrame:
