@@ -18,13 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.llm.common import membership_bitmap, stored
+from sylva.session import written_once
 from sylva.sources.tables import read_table
 
 WORDS_EACH = 5
 SIMILARITY = 80
 #: Shingles are counted by this many hash values; the table of counts has a fixed size.
 COUNTERS = 1 << 14
-FILTER_BITS = 1 << 20
+#: Bits per candidate pair, and most bits, of the filter that picks the lines to verify.
+BITS_PER_PAIR = 64
+MOST_FILTER_BITS = 1 << 25
 _HASH_BITS = 43
 #: Letters of scripts that put no spaces between words; each counts as a word.
 UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
@@ -61,28 +64,39 @@ def _rarity(lines: DataFrame) -> np.ndarray:
     return np.minimum(255, 8 * np.log2(counts)).astype(np.int32)
 
 
+def filter_bits(pairs: int) -> int:
+    """Size of the filter for the lines of some candidate pairs. It grows with them, so that few other lines pass."""
+    return min(MOST_FILTER_BITS, 1 << max(16, (BITS_PER_PAIR * pairs).bit_length()))
+
+
+def _constant(numbers: np.ndarray, kind: str) -> F.Column:
+    """An array as a constant column, handed over as one text instead of number by number."""
+    return F.split(F.lit(" ".join(map(str, numbers.tolist()))), " ").cast(f"array<{kind}>")
+
+
 def _in_bitmap(bitmap: np.ndarray, column: str) -> F.Column:
-    slot = F.pmod(F.col(column), F.lit(FILTER_BITS))
-    word = F.element_at(F.lit(bitmap.view(np.int64)), (slot / 64).cast("int") + 1)
+    slot = F.pmod(F.col(column), F.lit(64 * len(bitmap)))
+    word = F.element_at(_constant(bitmap.view(np.int64), "bigint"), (slot / 64).cast("int") + 1)
     return word.bitwiseAND(F.expr(f"shiftleft(1L, cast(pmod({column}, 64) as int))")) != 0
 
 
 def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Hashes of the later lines of those ``pairs`` (``later, earlier``) whose shingle sets are similar enough."""
-    pairs = stored(pairs, "line-pairs")
-    members = pairs.select(F.explode(F.array("later", "earlier")).alias("line_hash"))
-    sets = _with_shingles(lines.where(_in_bitmap(membership_bitmap(members, "line_hash", FILTER_BITS), "line_hash")))
-    sets = stored(sets.groupBy("line_hash").agg(F.first("shingles").alias("shingles")), "line-sets")
-    side = lambda name: sets.select(F.col("line_hash").alias(name), F.col("shingles").alias(f"{name}_set"))
-    both = pairs.join(side("later"), "later").join(side("earlier"), "earlier")
-    both = both.select("later", F.size(F.array_intersect("later_set", "earlier_set")).alias("shared"), (F.size("later_set") + F.size("earlier_set")).alias("total"))
-    return stored(both.where(f"100L * shared >= {SIMILARITY}L * (total - shared)").select(F.col("later").alias("line_hash")).distinct(), "similar-lines")
+    with written_once(pairs, "line-pairs") as pairs:
+        members = pairs.select(F.explode(F.array("later", "earlier")).alias("line_hash"))
+        bitmap = membership_bitmap(members, "line_hash", filter_bits(pairs.count()))
+        sets = _with_shingles(lines.where(_in_bitmap(bitmap, "line_hash")))
+        with written_once(sets.groupBy("line_hash").agg(F.first("shingles").alias("shingles")), "line-sets") as sets:
+            side = lambda name: sets.select(F.col("line_hash").alias(name), F.col("shingles").alias(f"{name}_set"))
+            both = pairs.join(side("later"), "later").join(side("earlier"), "earlier")
+            both = both.select("later", F.size(F.array_intersect("later_set", "earlier_set")).alias("shared"), (F.size("later_set") + F.size("earlier_set")).alias("total"))
+            return stored(both.where(f"100L * shared >= {SIMILARITY}L * (total - shared)").select(F.col("later").alias("line_hash")).distinct(), "similar-lines")
 
 
 def _similar_lines(lines: DataFrame) -> DataFrame:
     """``line_hash`` of every line that is similar, but not equal, to a line that first occurs before it."""
     shingled = _with_shingles(lines)
-    rarity = F.lit(_rarity(lines))
+    rarity = _constant(_rarity(lines), "int")
 
     def rank(shingle):
         slot = shingle.bitwiseAND(F.lit(COUNTERS - 1)).cast("int") + 1
@@ -93,21 +107,22 @@ def _similar_lines(lines: DataFrame) -> DataFrame:
     ordered = shingled.select("doc", "pos", "line_hash", n.alias("n"), F.explode(F.array(F.slice(F.sort_array(F.transform("shingles", rank)), F.lit(1), prefix))).alias("prefix"))
     postings = ordered.select("doc", "pos", "line_hash", "n", F.posexplode("prefix").alias("at", "shingle"))
     first = "min(struct(doc, pos, line_hash, n, at)) over (partition by shingle)"
-    met = postings.select("*", F.expr(first).alias("hub"), F.expr("count(*) over (partition by shingle)").alias("size")).where("size > 1")
-    met = stored(met.select("shingle", "doc", "pos", "line_hash", "n", "at", "hub", (F.col("line_hash") == F.col("hub.line_hash")).alias("is_hub")), "met-lines")
+    # Copies of the earliest line need no comparison here.
+    met = postings.select("*", F.expr(first).alias("hub")).where("line_hash <> hub.line_hash")
 
     def fits(a: str, b: str) -> str:
         """Length filter, and the overlap that the positions of the shared shingle still allow."""
         lengths = f"100L * least({a}.n, {b}.n) >= {SIMILARITY}L * greatest({a}.n, {b}.n)"
         return f"{lengths} and {100 + SIMILARITY}L * least({a}.n - {a}.at, {b}.n - {b}.at) >= {SIMILARITY}L * ({a}.n + {b}.n)"
 
-    with_hub = met.alias("y").where("not y.is_hub").where(fits("y", "hub"))
-    similar = _verified(with_hub.select(F.col("line_hash").alias("later"), F.col("hub.line_hash").alias("earlier")).distinct(), lines)
+    with written_once(met, "met-lines") as met:
+        with_hub = met.alias("y").where(fits("y", "hub"))
+        similar = _verified(with_hub.select(F.col("line_hash").alias("later"), F.col("hub.line_hash").alias("earlier")).distinct(), lines)
 
-    others = met.where("not is_hub").groupBy("shingle", "line_hash", "n", "at").agg(F.min(F.struct("doc", "pos")).alias("first"))
-    left = others.join(similar, "line_hash", "left_anti")
-    rest = left.alias("y").join(others.alias("x"), "shingle").where("x.first < y.first and x.line_hash <> y.line_hash").where(fits("x", "y"))
-    return similar.union(_verified(rest.select(F.col("y.line_hash").alias("later"), F.col("x.line_hash").alias("earlier")).distinct(), lines)).distinct()
+        others = met.groupBy("shingle", "line_hash", "n", "at").agg(F.min(F.struct("doc", "pos")).alias("first"))
+        left = others.join(similar, "line_hash", "left_anti")
+        rest = left.alias("y").join(others.alias("x"), "shingle").where("x.first < y.first and x.line_hash <> y.line_hash").where(fits("x", "y"))
+        return similar.union(_verified(rest.select(F.col("y.line_hash").alias("later"), F.col("x.line_hash").alias("earlier")).distinct(), lines)).distinct()
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sylva.llm import decontaminate, exact_dedup, line_dedup, near_dedup, page_text, personal_data, pieces, secret_scan, shards, toxicity
+from sylva.session import checkpoint_dir
 
 SCHEMA = "doc_id long, text string, n_words string, score string"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "pu", "ra") for b in ("ra", "sol", "ti", "vem", "wix", "zu", "dor")]
@@ -187,3 +188,14 @@ def test_stems_count_only_where_several_words_share_them():
     words, stems = toxicity.learn_lexicon(abuse + clean, [1] * len(abuse) + [0] * len(clean))
     assert any("grubba".startswith(s) or s.startswith("grubba") for s in stems)
     assert not {"walks", "home", "today"} & set(words)
+
+
+def test_line_comparison_leaves_no_large_tables(spark):
+    line = prose(31, 60)
+    df = spark.createDataFrame([(1, line), (2, f"{line} end"), (3, prose(32, 40))], "doc_id long, text string")
+    folder = checkpoint_dir(spark).removeprefix("file:")
+    large = lambda: {n for n in os.listdir(folder) if n.startswith(("met-lines", "line-pairs", "line-sets"))}
+    before = large()
+    assert line_dedup.without_repeated_lines(df).where("n_removed = 1").count() == 1
+    assert large() == before
+    assert line_dedup.filter_bits(200_000) >= 8 * line_dedup.filter_bits(20_000)
