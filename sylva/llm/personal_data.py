@@ -50,8 +50,6 @@ FEATURES = {
     "cue": f"if(s.before rlike '{CUES}', 1, 0)",
     "inside_word": "if(s.before rlike '[A-Za-z0-9_=/#-]$', 1, 0)",
 }
-#: Most candidates that the trees are fitted and calibrated on.
-FIT_ROWS = 20_000
 LEAST_PRECISION = 0.95
 TREES, DEPTH = 10, 3
 
@@ -99,22 +97,26 @@ def _tree_sql(node) -> str:
     return f"if(s.{name} <= {float(node.split().threshold())!r}, {_tree_sql(node.leftChild())}, {_tree_sql(node.rightChild())})"
 
 
-def fit_selector(found: DataFrame, rows: int = FIT_ROWS, precision: float = LEAST_PRECISION) -> str:
-    """SQL condition that selects loose candidates ``s``; false if the sample does not hold both classes.
+def fit_selector(found: DataFrame, precision: float = LEAST_PRECISION) -> str:
+    """SQL condition that selects loose candidates ``s``; false if they do not hold both classes.
 
-    Two thirds of at most ``rows`` candidates, chosen by hash, fit the trees. On the rest, the lowest score is
-    found from which on the share of valid candidates is at least ``precision``.
+    The candidates of two thirds of the texts, chosen by hash, fit the trees. On all others, the lowest score is found
+    from which on the share of valid candidates is at least ``precision``. Candidates with equal features are counted
+    and weigh as many as they are, so the table to fit stays small.
     """
-    examples = found.select(F.xxhash64("id").alias("draw"), F.explode("loose").alias("s")).orderBy("draw", "s.start").limit(rows)
-    examples = stored(examples.select("draw", "s", F.col("s.valid").cast("double").alias("label"), *[F.col(f"s.{f}").alias(f) for f in FEATURES]), "examples")
-    fitting = examples.where("pmod(draw, 3) <> 0")
+    examples = found.select((F.pmod(F.xxhash64("id"), F.lit(3)) == 0).alias("held_out"), F.explode("loose").alias("s"))
+    examples = examples.select("held_out", F.col("s.valid").cast("double").alias("label"), *[F.col(f"s.{f}").alias(f) for f in FEATURES])
+    group = examples.columns
+    examples = stored(examples.groupBy(*group).agg(F.count("*").cast("double").alias("n")).orderBy(*group), "examples")
+    fitting = examples.where("not held_out")
     if fitting.select("label").distinct().count() < 2:
         return "false"
     table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(fitting)
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7).fit(table)
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7, weightCol="n").fit(table)
     score = " + ".join(f"{w!r} * {_tree_sql(t._java_obj.rootNode())}" for w, t in zip(model.treeWeights, model.trees))
     score = f"round(1 / (1 + exp(-2 * ({score}))), 2)"
-    bins = examples.where("pmod(draw, 3) = 0").groupBy(F.expr(score).alias("score")).agg(F.count("*").alias("n"), F.sum("label").alias("valid")).orderBy(F.desc("score")).collect()
+    scored = examples.where("held_out").select(F.struct(*FEATURES).alias("s"), "label", "n").groupBy(F.expr(score).alias("score"))
+    bins = scored.agg(F.sum("n").alias("n"), F.sum(F.col("label") * F.col("n")).alias("valid")).orderBy(F.desc("score")).collect()
     seen = valid = 0
     lowest = None
     for b in bins:

@@ -199,3 +199,12 @@ def test_line_comparison_leaves_no_large_tables(spark):
     assert line_dedup.without_repeated_lines(df).where("n_removed = 1").count() == 1
     assert large() == before
     assert line_dedup.filter_bits(200_000) >= 8 * line_dedup.filter_bits(20_000)
+
+
+def test_selector_learns_from_all_candidates(spark):
+    """Valid candidates stand only in texts behind the first 22,500 candidates by hash."""
+    ids = spark.range(60).orderBy(F.xxhash64("id")).select(F.collect_list("id").alias("ids")).first()["ids"]
+    late = F.col("id").isin(ids[30:])
+    features = [F.when(late, 9.0).otherwise(2.0).alias(f) for f in personal_data.FEATURES]
+    found = spark.range(60).select("id", F.array_repeat(F.struct(F.lit(0).alias("start"), F.lit(9).alias("end"), late.alias("valid"), *features), 750).alias("loose"))
+    assert personal_data.fit_selector(found) != "false"
