@@ -36,9 +36,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One sampled segmentation of each document: ``doc_id, pieces, log_probability``."""
-    encoded = pieces.sample_segmentations(docs, pieces.default_model(), samples=1)
-    return encoded.select(encoded["id"].alias("doc_id"), "pieces", "log_probability")
+    """Distinct sampled segmentations of each document: ``doc_id, sample, pieces, log_probability, log_inclusion``."""
+    return pieces.sample_segmentations(docs, pieces.default_model()).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sylva.llm import decontaminate, exact_dedup, line_dedup, near_dedup, page_text, personal_data, pieces, secret_scan, shards, toxicity
 from sylva.session import checkpoint_dir
 
@@ -208,3 +209,9 @@ def test_selector_learns_from_all_candidates(spark):
     features = [F.when(late, 9.0).otherwise(2.0).alias(f) for f in personal_data.FEATURES]
     found = spark.range(60).select("id", F.array_repeat(F.struct(F.lit(0).alias("start"), F.lit(9).alias("end"), late.alias("valid"), *features), 750).alias("loose"))
     assert personal_data.fit_selector(found) != "false"
+
+
+def test_pipeline_encodes_with_all_samples(spark):
+    df = spark.createDataFrame([(1, prose(51, 30)), (2, None)], "doc_id long, text string")
+    found = corpus_pipeline.encode(spark, df, "").groupBy("doc_id").agg(F.countDistinct("pieces").alias("n")).collect()
+    assert {r["doc_id"]: r["n"] for r in found} == {1: pieces.SAMPLES, 2: 1}
