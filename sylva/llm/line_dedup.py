@@ -80,15 +80,36 @@ def _in_bitmap(bitmap: np.ndarray, column: str) -> F.Column:
     return word.bitwiseAND(F.expr(f"shiftleft(1L, cast(pmod({column}, 64) as int))")) != 0
 
 
+#: Whether each of 256 shingle classes has an odd number of members, as four numbers.
+PARITY = ", ".join(
+    f"aggregate(shingles, 0L, (a, s) -> if((shiftrightunsigned(s, 6) & 3) = {k}, a ^ shiftleft(1L, cast(s & 63 as int)), a))" for k in range(4)
+)
+
+
+def possible_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (``later, earlier``) that can be similar by the ``parity`` and size ``n`` of their sets.
+
+    A class whose parity differs holds at least one shingle that only one line has. Similar lines have few of those,
+    so no similar pair is lost.
+    """
+    side = lambda name: sets.select(F.col("line_hash").alias(name), F.struct("n", "parity").alias(f"{name}_side"))
+    both = pairs.join(side("later"), "later").join(side("earlier"), "earlier")
+    apart = " + ".join(f"bit_count(later_side.parity[{k}] ^ earlier_side.parity[{k}])" for k in range(4))
+    return both.where(f"{100 + SIMILARITY}L * ({apart}) <= {100 - SIMILARITY}L * (later_side.n + earlier_side.n)").select("later", "earlier")
+
+
 def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Hashes of the later lines of those ``pairs`` (``later, earlier``) whose shingle sets are similar enough."""
     with written_once(pairs, "line-pairs") as pairs:
         members = pairs.select(F.explode(F.array("later", "earlier")).alias("line_hash"))
         bitmap = membership_bitmap(members, "line_hash", filter_bits(pairs.count()))
         sets = _with_shingles(lines.where(_in_bitmap(bitmap, "line_hash")))
-        with written_once(sets.groupBy("line_hash").agg(F.first("shingles").alias("shingles")), "line-sets") as sets:
+        sets = sets.groupBy("line_hash").agg(F.first("shingles").alias("shingles"))
+        sets = sets.select("*", F.size("shingles").alias("n"), F.expr(f"array({PARITY})").alias("parity"))
+        with written_once(sets, "line-sets") as sets:
             side = lambda name: sets.select(F.col("line_hash").alias(name), F.col("shingles").alias(f"{name}_set"))
-            both = pairs.join(side("later"), "later").join(side("earlier"), "earlier")
+            # Whole sets are large, so only pairs that can be similar meet theirs.
+            both = possible_pairs(pairs, sets).join(side("later"), "later").join(side("earlier"), "earlier")
             both = both.select("later", F.size(F.array_intersect("later_set", "earlier_set")).alias("shared"), (F.size("later_set") + F.size("earlier_set")).alias("total"))
             return stored(both.where(f"100L * shared >= {SIMILARITY}L * (total - shared)").select(F.col("later").alias("line_hash")).distinct(), "similar-lines")
 

@@ -215,3 +215,12 @@ def test_pipeline_encodes_with_all_samples(spark):
     df = spark.createDataFrame([(1, prose(51, 30)), (2, None)], "doc_id long, text string")
     found = corpus_pipeline.encode(spark, df, "").groupBy("doc_id").agg(F.countDistinct("pieces").alias("n")).collect()
     assert {r["doc_id"]: r["n"] for r in found} == {1: pieces.SAMPLES, 2: 1}
+
+
+def test_only_pairs_that_can_be_similar_meet_their_sets(spark):
+    line = prose(41, 80)
+    texts = [line, f"{line} end", prose(42, 80)]
+    lines = line_dedup._lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id", "text")
+    sets = line_dedup._with_shingles(lines).select("doc", F.col("doc").alias("line_hash"), F.size("shingles").alias("n"), F.expr(f"array({line_dedup.PARITY})").alias("parity"))
+    pairs = spark.createDataFrame([(1, 0), (2, 0), (2, 1)], "later long, earlier long")
+    assert [tuple(r) for r in line_dedup.possible_pairs(pairs, sets).collect()] == [(1, 0)]
