@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -80,3 +81,10 @@ def test_ten_thousand_labels(spark):
 def test_unknown_criterion_is_named():
     with pytest.raises(ValueError, match="'mse'"):
         I.check_criterion("mse")
+
+
+def test_values_are_sorted_without_the_map_of_all_labels(spark, capsys):
+    df = spark.createDataFrame([(float(i), "ab"[i % 2]) for i in range(20)], "x double, label string")
+    I.split_search(df, [], ["x"], "label").all_splits().explain("formatted")
+    windows = re.findall(r"\) Window\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert windows and not any("labels#" in columns for columns in windows)
