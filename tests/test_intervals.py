@@ -88,3 +88,25 @@ def test_values_are_sorted_without_the_map_of_all_labels(spark, capsys):
     I.split_search(df, [], ["x"], "label").all_splits().explain("formatted")
     windows = re.findall(r"\) Window\nInput \[\d+\]: (.*)", capsys.readouterr().out)
     assert windows and not any("labels#" in columns for columns in windows)
+
+
+def test_tasks_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(I, "VALUES_PER_TASK", 100)
+    assert I.tasks_for(spark.range(1), 5_000) == 50
+    df = spark.range(4000).selectExpr("cast(id as double) as x", "if(id % 3 = 0, 'a', 'b') as label")
+    # Each task holds whole intervals of at most 1000 values, and no task holds all of them.
+    sizes = [len(part) for part in I.split_search(df, [], ["x"], "label", intervals=64).all_splits().rdd.glom().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 1000
+
+
+def test_frequent_value_has_an_interval_of_its_own():
+    assert I._cut_points([1.0, 2.0, 2.0, 3.0, math.inf]) == [1.0, 2.0, math.nextafter(2.0, 3.0), 3.0]
+
+
+def test_features_outside_a_trees_subset_are_not_made(spark, capsys):
+    df = spark.createDataFrame([(1.0, 2.0, "a", [1])], "x double, y double, label string, allowed array<int>")
+    rows = I.with_cells(df, ["x", "y"], [[0.0], [0.0]], ["label", "allowed"])
+    entries = I._entries(rows, ["label"], 2, "allowed", whole=True)
+    assert sorted((r["fpos"], r["value"]) for r in entries.collect()) == [(1, 2.0), (2, 0.0)]
+    entries.explain()
+    assert "posexplode" not in capsys.readouterr().out
