@@ -104,7 +104,8 @@ def node_class_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     bean = read_table(spark, data_dir, "bean_samples").select("lot_id", *BEAN_FEATURES, "class")
     rows = indexed(labelled(bean), BEAN_CLASSES).filter(F.col("label_idx").isNotNull())
     k = len(BEAN_CLASSES)
-    hist = S.feature_names(S.class_histogram(rows, ["lot_id"], BEAN_FEATURES, "label_idx", k), BEAN_FEATURES)
+    tasks = I.tasks_for(bean, bean.count() * len(BEAN_FEATURES))
+    hist = S.feature_names(S.class_histogram(rows, ["lot_id"], BEAN_FEATURES, "label_idx", k, tasks=tasks), BEAN_FEATURES)
     counts = F.array(*[F.col(f"c{i}") for i in range(k)])
     return hist.select(
         "lot_id",
@@ -118,7 +119,8 @@ def node_class_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct observed value of each feature within each lot, with its row count."""
     bean = read_table(spark, data_dir, "bean_samples").select("lot_id", *BEAN_FEATURES, "class").filter(F.col("class").isNotNull())
-    long_rows = S.unpivot_features(bean, ["lot_id"], BEAN_FEATURES)
+    tasks = I.tasks_for(bean, bean.count() * len(BEAN_FEATURES))
+    long_rows = S.unpivot_features(bean, ["lot_id"], BEAN_FEATURES).repartition(tasks, "lot_id", "fpos", "value")
     out = long_rows.groupBy("lot_id", "fpos", "value").agg(F.count(F.lit(1)).alias("rows"))
     return S.feature_names(out, BEAN_FEATURES).select("lot_id", "feature", "value", "rows")
 
