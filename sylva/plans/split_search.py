@@ -23,14 +23,6 @@ MIN_INFO_GAIN = 0.01
 MIN_INSTANCES = 10
 
 
-def _bean_labelled(spark: SparkSession, data_dir: str, keys: tuple[str, ...] = ()) -> tuple[DataFrame, list[str], dict]:
-    """Labelled bean rows with a 0-based label index, the class list and the feature cut points."""
-    bean = read_table(spark, data_dir, "bean_samples").select(*keys, *BEAN_FEATURES, "class")
-    rows = labelled(bean).drop("class")
-    classes, cuts = S.search_metadata(rows, "label", BEAN_FEATURES)
-    return indexed(rows, classes).drop("label"), classes, cuts
-
-
 def _search(spark: SparkSession, data_dir: str, keys: tuple[str, ...] = (), criterion: str = "gini") -> I.SplitSearch:
     """Search over all labelled bean rows, with the labels as they are."""
     bean = read_table(spark, data_dir, "bean_samples").select(*keys, *BEAN_FEATURES, "class")
@@ -128,35 +120,13 @@ def candidate_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 def binned_best_split(spark: SparkSession, data_dir: str, num_bins: int = 32, min_info_gain: float = MIN_INFO_GAIN) -> DataFrame:
     """Best root split when candidates are the upper edges of equal-frequency bins.
 
-    The bins come from the same running sums that score the split: a value's
-    rank is the count of smaller values plus one, so no separate sort of the
-    table is needed.
+    A value is the edge of its bin when the next value's rank falls into a later bin. So only
+    intervals between whose ends the bin changes are searched for edges.
     """
-    rows, classes, cuts = _bean_labelled(spark, data_dir)
-    k = len(classes)
-    hist = S.class_histogram(rows, [], BEAN_FEATURES, "label_idx", k, keep_missing=True)
-    running = S.running_counts(hist, [], k, cuts)
-    upto = sum((F.col(f"l{i}") for i in range(1, k)), F.col("l0"))
-    running = running.withColumn("upto", upto)
-    # Rows with a non-NULL, non-NaN value, per feature: a small table.
-    n_f = running.groupBy("fpos").agg(F.max("upto").alias("n_f"))
-    rank0 = F.col("upto") - F.col("vrows")
-    binned = running.join(F.broadcast(n_f), "fpos").withColumn(
-        "bin",
-        F.when(F.col("n_f") == 1, F.lit(0).cast("long")).otherwise(
-            F.least(F.lit(num_bins - 1).cast("long"), F.floor(rank0 * num_bins / (F.col("n_f") - 1)).cast("long"))
-        ),
-    )
-    edges = binned.groupBy("fpos", "bin").agg(F.max("value").alias("value"))
-    top = edges.groupBy("fpos").agg(F.max("bin").alias("top"))
-    edges = edges.join(F.broadcast(top), "fpos").filter(F.col("bin") < F.col("top")).select("fpos", "value")
-    n_cand = edges.groupBy("fpos").agg(F.count(F.lit(1)).alias("candidates"))
-    # At most features x bins edges: a bounded table, broadcast to pick the candidates.
-    cand_running = running.join(F.broadcast(edges), ["fpos", "value"], "left_semi")
-    scored = S.score_candidates(cand_running, [], k)
-    best = S.best_per_node(scored, [], min_info_gain, payload=["left_rows", "right_rows", "gain"])
-    best = S.feature_names(best.join(F.broadcast(n_cand), "fpos"), BEAN_FEATURES)
-    return best.select("feature", "threshold", "left_rows", "right_rows", "gain", "candidates")
+    search = _search(spark, data_dir)
+    best = cut_lineage(S.best_per_node(search.bin_edges(num_bins), [], min_info_gain, payload=["left_rows", "right_rows", "gain", "candidates"]))
+    search.close()
+    return S.feature_names(best, BEAN_FEATURES).select("feature", "threshold", "left_rows", "right_rows", "gain", "candidates")
 
 
 # Reference SQL (DuckDB) for the threshold search: every candidate of every

@@ -103,6 +103,19 @@ def test_frequent_value_has_an_interval_of_its_own():
     assert I._cut_points([1.0, 2.0, 2.0, 3.0, math.inf]) == [1.0, 2.0, math.nextafter(2.0, 3.0), 3.0]
 
 
+def test_bin_edges_match_ranks(spark):
+    draw = random.Random(3)
+    values = [draw.choice([1.0, 5.0, draw.random() * 10, None, math.nan]) for _ in range(700)]
+    df = spark.createDataFrame([(v, draw.choice("ab")) for v in values], "x double, label string")
+    search = I.split_search(df, [], ["x"], "label", intervals=40)
+    found = {(r["threshold"], r["candidates"]) for r in search.bin_edges(8).collect()}
+    search.close()
+    known = sorted(v for v in values if v is not None and not math.isnan(v))
+    top = {min(7, known.index(v) * 8 // (len(known) - 1)): v for v in known}
+    want = [v for b, v in top.items() if b < max(top)]
+    assert found == {(v, len(want)) for v in want}
+
+
 def test_features_outside_a_trees_subset_are_not_made(spark, capsys):
     df = spark.createDataFrame([(1.0, 2.0, "a", [1])], "x double, y double, label string, allowed array<int>")
     rows = I.with_cells(df, ["x", "y"], [[0.0], [0.0]], ["label", "allowed"])
