@@ -123,3 +123,18 @@ def test_features_outside_a_trees_subset_are_not_made(spark, capsys):
     assert sorted((r["fpos"], r["value"]) for r in entries.collect()) == [(1, 2.0), (2, 0.0)]
     entries.explain()
     assert "posexplode" not in capsys.readouterr().out
+
+
+def test_counts_of_many_nodes_are_divided_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(I, "VALUES_PER_TASK", 100)
+    df = spark.range(3000).selectExpr("id % 300 as node", "cast(id as double) as x", "if(id % 7 < 3, 'a', 'b') as label")
+    search = I.split_search(df, ["node"], ["x"], "label", intervals=16)
+    ends = search._intervals(search.counts.count())
+    assert ends.rdd.getNumPartitions() == -(-search.counts.count() // 100)
+
+
+def test_histogram_counts_in_the_given_number_of_tasks(spark):
+    df = spark.range(600).selectExpr("cast(id % 200 as double) as x", "cast(id % 2 as int) as label")
+    counted = S.class_histogram(df, [], ["x"], "label", 2, tasks=11)
+    assert counted.rdd.getNumPartitions() == 11
+    assert sorted(map(tuple, counted.collect())) == sorted(map(tuple, S.class_histogram(df, [], ["x"], "label", 2).collect()))
