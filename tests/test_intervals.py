@@ -138,3 +138,25 @@ def test_histogram_counts_in_the_given_number_of_tasks(spark):
     counted = S.class_histogram(df, [], ["x"], "label", 2, tasks=11)
     assert counted.rdd.getNumPartitions() == 11
     assert sorted(map(tuple, counted.collect())) == sorted(map(tuple, S.class_histogram(df, [], ["x"], "label", 2).collect()))
+
+
+def test_trees_of_many_groups_count_near_their_rows(spark, monkeypatch):
+    """Small groups get wide intervals, and the rows of each are read by one task."""
+    from pyspark.sql import functions as F
+
+    from sylva.operators import trees as T
+
+    x = F.col("id") * 7 % 4001
+    rows = spark.range(0, 4000, 1, 8).select((F.col("id") % 100).alias("lot"), x.cast("double").alias("x"), (x > 2000).cast("int").alias("label_idx"))
+    size, (cuts,) = I.interval_cuts(rows, ["x"], groups=["lot"])
+    assert size == 4000 and len(cuts) == 7
+    assert len(I.interval_cuts(rows, ["x"])[1][0]) == 255
+
+    places, written_once = [], T.written_once
+    monkeypatch.setattr(T, "written_once", lambda df, *more: places.append(df.select("lot", F.spark_partition_id()).distinct().count()) or written_once(df, *more))
+    nodes = T.grow(rows, ["x"], ["low", "high"], groups=["lot"], max_depth=1).collect()
+    assert places == [100]
+    values = {}
+    for row in rows.collect():
+        values.setdefault(row["lot"], []).append(row["x"])
+    assert {n["lot"]: n["threshold"] for n in nodes if n["depth"] == 0} == {lot: max(v for v in own if v <= 2000) for lot, own in values.items()}
