@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 
 from sylva.llm import pieces
 
@@ -17,3 +20,17 @@ def test_pieces_may_stand_anywhere_in_a_long_word():
             ends = np.cumsum([len(vocabulary.text[i]) for i in ids]) - 1
             across += 24 not in ends  # the byte before the first letter is a space
     assert across > 0
+
+
+def test_memory_follows_the_slice_and_not_the_batch():
+    draw = np.random.default_rng(1)
+    texts = ["".join(map(chr, draw.integers(97, 123, 60))) + " " + " ".join("".join(map(chr, draw.integers(97, 123, 7))) for _ in range(500)) for _ in range(130)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], names=["data"])
+    sampler = pieces.Sampler(pieces.Vocabulary(pieces.default_model()), 2)
+    tracemalloc.start()
+    rows = sum(len(sampler.sample(part.column("data").to_pylist(), np.arange(len(part)))) for part in pieces._pieces_of(batch))
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert rows == len(texts) and most < 100 << 20
+    lists = pa.RecordBatch.from_arrays([pa.array([[1] * 30_000, None, [], [2] * 30_000], pa.list_(pa.int32()))], names=["data"])
+    assert [len(part) for part in pieces._pieces_of(lists)] == [3, 1]
